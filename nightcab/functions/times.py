@@ -41,7 +41,7 @@ def parse_wallclock(text: Column | str) -> Column:
 def parse_us_date(text: Column | str) -> Column:
     """``MM/dd/yyyy`` text to DATE, null when not a real date."""
     s = _c(text)
-    return F.when(s.rlike(US_DATE_PATTERN), F.try_to_date(s, F.lit("MM/dd/yyyy")))
+    return F.when(s.rlike(US_DATE_PATTERN), F.try_to_date(s, "MM/dd/yyyy"))
 
 
 def in_hours(hour: Column | str, start: int, end: int) -> Column:
