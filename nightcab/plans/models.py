@@ -271,7 +271,7 @@ def tip_model_published_split(spark: SparkSession, base_dir: str, seed: int = 11
         grid = (ParamGridBuilder().addGrid(lr.maxIter, [10, 100, 1000])
                 .addGrid(lr.regParam, [0.1, 0.01, 0.001, 0.0001, 1.0, 10.0]).build())
         cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=RegressionEvaluator(metricName="rmse"),
-                            numFolds=5, seed=seed)
+                            numFolds=5, seed=seed, parallelism=4)
         best = cv.fit(train).bestModel
         scored = best.transform(test)
         metrics = m.regression_metrics(scored)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from nightcab.functions.grid import DEFAULT_GRID, Grid
 from nightcab.functions.times import NIGHT_HOURS, in_hours, parse_wallclock
-from nightcab.operators import trips as trip_ops
 from nightcab.operators import venues as venue_ops
 from nightcab.operators.spatial import radius_pairs
 from nightcab.plans.cell_stats import build_cell_stats, save_cell_stats
@@ -169,3 +168,55 @@ def parse_trip_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_trip_line_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/malformed=true")
+
+
+def _street_key(text: F.Column) -> tuple[F.Column, F.Column]:
+    """House number and first street word of an upper-cased, collapsed address."""
+    number = F.regexp_extract(text, r"^(\d+[A-Z]?)\s", 1)
+    word = F.regexp_extract(text, r"^\d+[A-Z]?\s+(\S+)", 1)
+    return number, word
+
+
+def address_matches(licences: DataFrame, directory: DataFrame,
+                    aliases: tuple[str, ...] = venue_ops.MATCH_ALIASES) -> DataFrame:
+    """Each licence's venue found by its address text rather than its position.
+
+    A venue matches a licence when its first address line, upper-cased with
+    white space collapsed, begins the licence's lookup address (followed by
+    a space or the end).  Candidates join on house number and first street
+    word, so the comparison is an equi-join plus a prefix test.  Among
+    several hits the restaurant or nightlife venue wins, then the smaller
+    id.  The distance between the licence and venue positions is reported
+    to show where text and coordinates disagree.
+    """
+    from nightcab.functions.geo import haversine_m
+    from nightcab.functions.text import collapse_whitespace
+
+    lic = licences.dropDuplicates(["license_s_no"]).select(
+        "license_s_no", F.upper(collapse_whitespace("address")).alias("_addr"), "latitude", "longitude"
+    )
+    ln, lw = _street_key(F.col("_addr"))
+    lic = lic.withColumn("_num", ln).withColumn("_word", lw).where(F.col("_num") != "")
+    ven = directory.where(F.size("address_lines") > 0).select(
+        "id", "name", "lat", "lon", venue_ops.has_alias("categories", aliases).alias("_fits"),
+        F.upper(collapse_whitespace(F.get(F.col("address_lines"), 0))).alias("_line"),
+    )
+    vn, vw = _street_key(F.col("_line"))
+    ven = ven.withColumn("_num", vn).withColumn("_word", vw).where(F.col("_num") != "")
+    pairs = lic.join(ven, ["_num", "_word"]).where(
+        F.startswith(F.col("_addr"), F.col("_line"))
+        & ((F.length("_addr") == F.length("_line")) | (F.substring(F.col("_addr"), F.length("_line") + 1, 1) == " "))
+    )
+    best = pairs.groupBy("license_s_no").agg(
+        F.min_by(F.struct("id", "name", "_line", "latitude", "longitude", "lat", "lon"),
+                 F.struct((~F.col("_fits")).alias("k"), F.col("id"))).alias("m")
+    )
+    return best.select(
+        "license_s_no", F.col("m.id").alias("id"), F.col("m.name").alias("name"),
+        F.col("m._line").alias("venue_address"),
+        haversine_m("m.latitude", "m.longitude", "m.lat", "m.lon").alias("distance_m"),
+    )
+
+
+def licence_address_venue_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return address_matches(read_table(spark, base_dir, "licences"), read_table(spark, base_dir, "venue_directory"))
