@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,6 @@ from nightcab.sources import fs
 from nightcab.sources.tables_io import committed_versions, read_latest
 
 FLOW_SCHEMA = "grid_id int, pickups bigint, dropoffs bigint, tip double"
-EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def read_trip_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -122,52 +121,49 @@ def read_quarantine_sink(spark: SparkSession, out: str) -> DataFrame:
 
 # --- hourly event-time windows ----------------------------------------------
 
-def event_time(ts_ntz: Column) -> Column:
-    """Wall-clock NTZ time as an instant (read as if UTC), for watermarks."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), ts_ntz))
-
-
-def wall_clock(ts: Column) -> Column:
-    """Inverse of ``event_time``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(EPOCH_NTZ))
-
-
 WINDOW_LOG_SCHEMA = "window_start timestamp_ntz, grid_id int, pickups bigint, batch_id bigint"
 
 
 def hourly_pickup_windows_stream(spark: SparkSession, landing: str, checkpoint: str, log: str,
-                                 lateness: str = "45 days", grid: Grid = DEFAULT_GRID) -> StreamingQuery:
-    """Hourly pickups per cell over event time, with a lateness allowance.
-
-    Late-reported trips within the allowance update their window.  Each
-    micro-batch writes the windows it changed, with their current counts, to
-    a log partitioned by batch id (a replayed batch overwrites its own
-    partition).  Once the watermark passes a window's end plus the
-    allowance, Spark drops its state and the window can no longer change.
+                                 grid: Grid = DEFAULT_GRID) -> StreamingQuery:
+    """Hourly pickups per cell over event time, as trip files land.
+
+    Each micro-batch counts its own trips per (hour window, cell) and writes
+    those partial counts to a log partitioned by batch id; a replayed batch
+    overwrites its own partition, so a restart never counts a file twice.
+    Late-reported trips simply add to their window, however late they are,
+    and ``read_windows`` sums the partial counts.  ``closed_windows`` tells
+    which windows the lateness allowance has closed.
     """
-    trips = read_trip_stream(spark, landing)
-    ts = parse_wallclock("tpep_pickup_datetime")
-    scoped = trips.where(grid.contains(*trip_ops.PICKUP)).select(
-        event_time(ts).alias("event_ts"), grid.cell(*trip_ops.PICKUP).alias("grid_id")
-    ).where(F.col("event_ts").isNotNull())
-    counts = scoped.withWatermark("event_ts", lateness).groupBy(F.window("event_ts", "1 hour"), "grid_id").agg(
-        F.count(F.lit(1)).alias("pickups")
-    )
-
     def log_batch(batch: DataFrame, batch_id: int) -> None:
+        ts = parse_wallclock("tpep_pickup_datetime")
+        scoped = batch.where(grid.contains(*trip_ops.PICKUP)).select(
+            F.date_trunc("hour", ts).alias("window_start"), grid.cell(*trip_ops.PICKUP).alias("grid_id")
+        ).where(F.col("window_start").isNotNull())
         (
-            batch.select(wall_clock(F.col("window.start")).alias("window_start"), "grid_id", "pickups",
-                         F.lit(batch_id).cast("bigint").alias("batch_id"))
+            scoped.groupBy("window_start", "grid_id").agg(F.count(F.lit(1)).alias("pickups"))
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(log)
         )
 
-    return run_available(counts.writeStream.outputMode("update").foreachBatch(log_batch), checkpoint)
+    return run_available(read_trip_stream(spark, landing).writeStream.foreachBatch(log_batch), checkpoint)
 
 
 def read_windows(spark: SparkSession, log: str) -> DataFrame:
-    """Latest count of every (window, cell) from the window log."""
+    """Pickups of every (window, cell), summed over the logged micro-batches."""
     if not fs.exists(spark, log):
         return spark.createDataFrame([], "window_start timestamp_ntz, grid_id int, pickups bigint")
     entries = spark.read.schema(WINDOW_LOG_SCHEMA).parquet(log)
-    return entries.groupBy("window_start", "grid_id").agg(F.max_by("pickups", "batch_id").alias("pickups"))
+    return entries.groupBy("window_start", "grid_id").agg(F.sum("pickups").cast("bigint").alias("pickups"))
+
+
+def closed_windows(spark: SparkSession, log: str, lateness_days: int = 45) -> DataFrame:
+    """Windows that can no longer change: their end plus the lateness
+    allowance lies before the latest event time seen so far."""
+    windows = read_windows(spark, log)
+    horizon = windows.agg(F.max("window_start")).first()[0]
+    if horizon is None:
+        return windows
+    end = F.col("window_start") + F.expr(f"INTERVAL {int(lateness_days)} DAYS 1 HOURS")
+    return windows.where(end <= F.lit(horizon))
