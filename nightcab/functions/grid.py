@@ -57,12 +57,14 @@ class Grid:
         return (self.row(lat) * F.lit(self.cols) + self.col(lon)).try_cast("int")
 
     def contains(self, lat: Column | str, lon: Column | str) -> Column:
-        """Inclusive box test; null coordinates are outside."""
+        """Inclusive box test; null for a null coordinate, which every filter drops.
+
+        Kept as plain range predicates so the Parquet reader can skip row
+        groups and pages outside the box.
+        """
         lat, lon = _c(lat), _c(lon)
-        return F.coalesce(
-            lat.between(F.lit(self.lat_min), F.lit(self.lat_max))
-            & lon.between(F.lit(self.lon_min), F.lit(self.lon_max)),
-            F.lit(False),
+        return (lat >= F.lit(self.lat_min)) & (lat <= F.lit(self.lat_max)) & (lon >= F.lit(self.lon_min)) & (
+            lon <= F.lit(self.lon_max)
         )
 
     def corner_lat(self, grid_id: Column | str) -> Column:

@@ -49,9 +49,8 @@ def in_hours(hour: Column | str, start: int, end: int) -> Column:
 
     Null hours are outside the window.
     """
-    h = _c(hour)
-    cond = h.between(start, end) if start <= end else (h >= start) | (h <= end)
-    return F.coalesce(cond, F.lit(False))
+    hours = list(range(start, end + 1)) if start <= end else list(range(start, 24)) + list(range(0, end + 1))
+    return F.coalesce(_c(hour).isin(hours), F.lit(False))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

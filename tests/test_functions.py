@@ -29,7 +29,8 @@ def test_grid_cells_and_box(spark):
 def test_null_coordinates_have_no_cell_and_are_outside(spark):
     df = spark.createDataFrame([(None, -73.99), (40.75, None)], "lat double, lon double")
     rows = df.select(DEFAULT_GRID.cell("lat", "lon").alias("g"), DEFAULT_GRID.contains("lat", "lon").alias("b")).collect()
-    assert all(r.g is None and r.b is False for r in rows)
+    assert all(r.g is None and r.b is not True for r in rows)
+    assert DEFAULT_GRID.contains("lat", "lon") is not None and df.where(DEFAULT_GRID.contains("lat", "lon")).count() == 0
 
 
 def test_cell_centres_round_trip(spark):
