@@ -34,7 +34,7 @@ def save_cell_stats(spark: SparkSession, stats: DataFrame, out_path: str, view:
     The table is small (at most one row per grid cell); the read-back frame
     is what later steps use, so nothing upstream is recomputed.
     """
-    stats.select(*CELL_STATS_COLUMNS).write.mode("overwrite").parquet(out_path)
+    stats.select(*CELL_STATS_COLUMNS).write.mode("errorifexists").parquet(out_path)
     saved = spark.read.schema(CELL_STATS_SCHEMA).parquet(out_path)
     if view:
         saved.createOrReplaceTempView(view)
@@ -78,7 +78,7 @@ def custom_grid_cell_stats(spark: SparkSession, base_dir: str, grid: Grid | None
 
 def export_csv(df: DataFrame, out_path: str) -> None:
     """A small report as one headed CSV file."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(out_path)
+    df.coalesce(1).write.mode("errorifexists").option("header", True).csv(out_path)
 
 
 def hotspot_report(spark: SparkSession, base_dir: str, k: int = 10, days: float = 365.0) -> DataFrame:
@@ -157,8 +157,8 @@ def cell_stats_text_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the cell table as tuple text and as CSV, and read both back."""
     stats = night_cell_stats(spark, base_dir)
     out = work_dir(spark, "cell_stats_text_roundtrip")
-    to_tuple_text(stats).write.mode("overwrite").text(f"{out}/tuples")
-    stats.write.mode("overwrite").option("header", True).csv(f"{out}/csv")
+    to_tuple_text(stats).write.mode("errorifexists").text(f"{out}/tuples")
+    stats.write.mode("errorifexists").option("header", True).csv(f"{out}/csv")
     from_csv = read_cell_stats_csv(spark, f"{out}/csv")
     from_csv.createOrReplaceTempView("cell_stats_csv_copy")
     return read_tuple_text(spark, f"{out}/tuples")

@@ -66,7 +66,7 @@ def tip_model_cv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-validated ridge tip model: weights, chosen penalty and held-out quality."""
     feats = _features(spark, base_dir)
     out = work_dir(spark, "tip_model_cv")
-    cells.summarize(feats, ["label", *FEATURES]).write.mode("overwrite").parquet(f"{out}/summary")
+    cells.summarize(feats, ["label", *FEATURES]).write.mode("errorifexists").parquet(f"{out}/summary")
     model, _, n_train = tip_model_cv_fit(feats)
     test = model.transform(feats.where(is_test()))
     metrics = m.regression_metrics(test)
@@ -139,7 +139,7 @@ def fit_or_load(stats: DataFrame, path: str) -> tuple[PipelineModel, bool]:
     if fs.exists(spark, f"{path}/metadata"):
         return PipelineModel.load(path), False
     model = encoder_pipeline().fit(stats.withColumn("grid_id_text", F.col("grid_id").cast("string")))
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return model, True
 
 
@@ -178,13 +178,13 @@ def gradient_regression_job(spark: SparkSession, cell_table: str, out_path: str,
 def gradient_tip_regression(spark: SparkSession, base_dir: str, iters: int = 100) -> DataFrame:
     """Gradient-descent regression of the cell id on dropoffs (the original fields 0 and 1)."""
     stats_dir = work_dir(spark, "gradient_tip_regression")
-    night_cell_stats(spark, base_dir).write.mode("overwrite").parquet(f"{stats_dir}/cells")
+    night_cell_stats(spark, base_dir).write.mode("errorifexists").parquet(f"{stats_dir}/cells")
     return gradient_regression_job(spark, f"{stats_dir}/cells", f"{stats_dir}/model", iters)
 
 
 # --- k-means ---------------------------------------------------------------
 
-def cluster_points(points: DataFrame, k: int, max_iter: int, seed: int, tol: float = 1e-7) -> list[tuple[int, float, float]]:
+def cluster_points(points: DataFrame, k: int, max_iter: int, seed: int, tol: float = 1e-6) -> list[tuple[int, float, float]]:
     """K-means centres (Euclidean on degrees) of (lat, lon) points."""
     vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
     model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="features").fit(vec)
@@ -201,7 +201,7 @@ def pickup_points(trips: DataFrame, grid: Grid | None = None) -> DataFrame:
 
 def save_centres(spark: SparkSession, centres: list[tuple[int, float, float]], path: str) -> DataFrame:
     df = spark.createDataFrame(centres, "cluster int, lat double, lon double")
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+    df.coalesce(1).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -16,7 +16,7 @@ from nightcab import schemas
 from nightcab.functions.times import EVENING_HOURS, file_month, parse_wallclock
 from nightcab.operators import colours, trips as trip_ops
 from nightcab.session import work_dir
-from nightcab.sources import catalog, fs
+from nightcab.sources import catalog, fs, tables_io
 from nightcab.sources.tables import read_table, table_path
 
 
@@ -76,7 +76,7 @@ def write_time_partitioned(trips: DataFrame, out_path: str, partitions: int | No
     (
         keyed.repartitionByRange(n, "pickup_date", "pickup_ts")
         .sortWithinPartitions("pickup_date", "pickup_ts")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("pickup_date")
         .parquet(out_path)
     )
@@ -133,7 +133,7 @@ INGEST_COLUMNS = [
 def ingest_monthly(yellow: DataFrame, green: DataFrame, out_path: str) -> None:
     """One typed trip table of both colours, partitioned by colour and file month."""
     both = colours.unify(yellow, green).select(*INGEST_COLUMNS)
-    both.write.mode("overwrite").partitionBy("colour", "file_month").parquet(out_path)
+    both.write.mode("errorifexists").partitionBy("colour", "file_month").parquet(out_path)
 
 
 def ingest_monthly_trips(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -164,7 +164,7 @@ def quarantine(trips: DataFrame, out_path: str) -> tuple[str, str]:
     """
     reasoned = trip_ops.with_reason(trips.select(*schemas.TRIP_COLUMNS))
     outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    reasoned.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out_path)
+    reasoned.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(out_path)
     return f"{out_path}/outcome=clean", f"{out_path}/outcome=quarantine"
 
 
@@ -188,26 +188,33 @@ def trip_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 MONTHLY_CELL_SCHEMA = "file_month string, grid_id int, pickups bigint, dropoffs bigint, tip double"
 
 
-def upsert_monthly_cell_stats(trips: DataFrame, table_path_: str) -> None:
+def upsert_monthly_cell_stats(trips: DataFrame, root: str) -> None:
     """Replace the (file month, cell) rows of every month present in ``trips``.
 
-    The table is partitioned by file month and written with dynamic
-    partition overwrite, so reprocessing a month replaces exactly its rows
-    and other months are untouched.
+    Each run is committed as one unit partitioned by file month; readers
+    take each month from the latest run that contains it, so reprocessing a
+    month replaces its rows and other months are untouched.
     """
+    spark = trips.sparkSession
     t = trips.withColumn("file_month", file_month("source_file"))
     flows = trip_ops.trip_flows(t, keys=("file_month",)).where((F.col("pickups") > 0) | (F.col("dropoffs") > 0))
-    (
-        flows.select("grid_id", "pickups", "dropoffs", "tip", "file_month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_month")
-        .parquet(table_path_)
-    )
-
-
-def read_monthly_cell_stats(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(MONTHLY_CELL_SCHEMA).parquet(path).select(
+    runs = tables_io.committed_versions(spark, root)
+    unit = tables_io.version_name((runs[-1] + 1) if runs else 1)
+    tables_io.write_unit(spark, root, unit, flows.select("grid_id", "pickups", "dropoffs", "tip", "file_month"),
+                         partition_by=["file_month"])
+
+
+def read_monthly_cell_stats(spark: SparkSession, root: str) -> DataFrame:
+    units = [u for u in tables_io.committed_units(spark, root) if u.isdigit()]
+    if not units:
+        return spark.createDataFrame([], MONTHLY_CELL_SCHEMA)
+    runs = None
+    for u, path in zip(units, tables_io.committed_paths(spark, root, units)):
+        part = spark.read.schema(MONTHLY_CELL_SCHEMA).parquet(path).withColumn("_run", F.lit(int(u)))
+        runs = part if runs is None else runs.unionByName(part)
+    # One row per file month: a bound set by the calendar, not by trip volume.
+    latest = runs.groupBy("file_month").agg(F.max("_run").alias("_run"))
+    return runs.join(F.broadcast(latest), ["file_month", "_run"]).select(
         "file_month", "grid_id", "pickups", "dropoffs", "tip"
     )
 
@@ -228,43 +235,38 @@ def cell_stats_monthly_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- restartable ingestion -------------------------------------------------
 
+def _unit(name: str) -> str:
+    return name.replace("/", "_")
+
+
 def pending_files(spark: SparkSession, trips: DataFrame, target: str) -> list[str]:
     """Source files not yet committed to ``target``, in file-month order."""
-    committed = set(fs.list_names(spark, f"{target}/_commits"))
+    committed = set(tables_io.committed_units(spark, target))
     names = [r[0] for r in trips.select("source_file").distinct().collect()]
     names.sort(key=lambda n: (n.rsplit("_", 1)[-1], n))
-    return [n for n in names if _marker(n) not in committed]
-
-
-def _marker(name: str) -> str:
-    return name.replace("/", "_")
+    return [n for n in names if _unit(n) not in committed]
 
 
 def ingest_files(spark: SparkSession, trips: DataFrame, target: str, max_files: int | None = None) -> int:
     """Append each pending source file's rows to the target table, one commit per file.
 
-    A file's rows are written to their own folder (overwritten if a previous
-    attempt died half-way) and the file is then recorded in the commit log;
-    readers only see committed folders, so a file lands with all its rows or
-    none, and a restart resumes after the last committed file.
+    A file's rows go to a fresh folder and become visible only when the
+    file's commit marker is written, so a file lands with all its rows or
+    none; a restart resumes after the last committed file and never reads
+    or removes a half-written attempt.
     """
     done = 0
     for name in pending_files(spark, trips, target):
         if max_files is not None and done >= max_files:
             break
         rows = trips.where(F.col("source_file") == F.lit(name)).select(*schemas.TRIP_COLUMNS)
-        rows.write.mode("overwrite").parquet(f"{target}/data/{_marker(name)}")
-        fs.write_text(spark, f"{target}/_commits/{_marker(name)}", name)
+        tables_io.write_unit(spark, target, _unit(name), rows)
         done += 1
     return done
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    committed = fs.list_names(spark, f"{target}/_commits")
-    committed = [c for c in committed if not c.endswith(".tmp")]
-    if not committed:
-        return spark.createDataFrame([], schemas.TRIP_SCHEMA)
-    return spark.read.schema(schemas.TRIP_SCHEMA).parquet(*[f"{target}/data/{c}" for c in committed])
+    return tables_io.read_units(spark, target, schemas.TRIP_SCHEMA)
 
 
 def restartable_trip_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

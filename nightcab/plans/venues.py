@@ -31,9 +31,9 @@ def enrich_licences_job(spark: SparkSession, licences: DataFrame, directory: Dat
     """
     matches = venue_ops.enrich_licences(licences, directory, radius_m)
     kept = Observation("venues_kept")
-    matches.observe(kept, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{out_path}/parquet")
+    matches.observe(kept, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(f"{out_path}/parquet")
     saved = spark.read.parquet(f"{out_path}/parquet")
-    saved.select(*venue_ops.ENRICHED_COLUMNS).coalesce(1).write.mode("overwrite").option("header", True).csv(
+    saved.select(*venue_ops.ENRICHED_COLUMNS).coalesce(1).write.mode("errorifexists").option("header", True).csv(
         f"{out_path}/csv"
     )
     return saved, int(kept.get["n"])
@@ -119,11 +119,11 @@ def clean_export(lines: DataFrame, out_path: str) -> str:
     """
     parsed = venue_ops.parse_venue_export(lines)
     parsed.withColumn("outcome", F.when(F.col("field_count") == 10, "clean").otherwise("rejects")).write.mode(
-        "overwrite"
+        "errorifexists"
     ).partitionBy("outcome").parquet(f"{out_path}/parsed")
     clean = f"{out_path}/parsed/outcome=clean"
     spark = lines.sparkSession
-    spark.read.parquet(clean).select("review", "rating", "lat", "long").write.mode("overwrite").parquet(
+    spark.read.parquet(clean).select("review", "rating", "lat", "long").write.mode("errorifexists").parquet(
         f"{out_path}/venue_points"
     )
     return clean
@@ -161,7 +161,7 @@ def parse_trip_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw yellow CSV text as typed rows; malformed lines are also written to a quarantine table."""
     out = work_dir(spark, "parse_trip_lines")
     parsed = parse_lines(read_table(spark, base_dir, "trip_lines"))
-    parsed.write.mode("overwrite").partitionBy("malformed").parquet(out)
+    parsed.write.mode("errorifexists").partitionBy("malformed").parquet(out)
     rows = spark.read.parquet(out)
     return rows.select(*[c for c in parsed.columns if c != "malformed"])
 

@@ -30,16 +30,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file atomically: to a temporary name, then rename."""
+    """Publish a small marker file atomically: written under a temporary name, then renamed."""
     fs, p = _fs_and_path(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise IOError(f"could not publish {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -56,10 +55,3 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         line = reader.readLine()
     reader.close()
     return "\n".join(lines)
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created (never an input or caller path)."""
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)

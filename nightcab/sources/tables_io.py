@@ -1,50 +1,84 @@
-"""Versioned and commit-logged table writes.
+"""Commit-logged table writes for file tables.
 
-Plain file tables have no MERGE, so keyed upserts write a new version of
-the table and then commit it with a marker file; readers take the latest
-committed version.  A crash before the marker leaves the previous version
-in force, so every write is all-or-nothing.
+Plain file tables have no transactions, so every unit of work (a version of
+a keyed table, one ingested file, one streaming micro-batch) is written to a
+fresh folder of its own and then published by an atomic marker file that
+names that folder.  Readers only follow markers.  A crash before the marker
+leaves nothing visible; a retry writes a new folder and never touches
+another attempt's files; a unit whose marker exists is not written again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nightcab.sources import fs
 
-VERSION_PREFIX = "v="
-COMMIT_PREFIX = "_committed_"
+COMMITS = "_commits"
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    names = fs.list_names(spark, table_path)
-    return sorted(int(n[len(COMMIT_PREFIX):]) for n in names if n.startswith(COMMIT_PREFIX))
+def is_committed(spark: SparkSession, root: str, unit: str) -> bool:
+    return fs.exists(spark, f"{root}/{COMMITS}/{unit}")
 
 
-def read_latest(spark: SparkSession, table_path: str, schema) -> DataFrame:
-    versions = committed_versions(spark, table_path)
-    if not versions:
+def write_unit(spark: SparkSession, root: str, unit: str, df: DataFrame, partition_by: list[str] | None = None) -> bool:
+    """Write ``df`` as unit ``unit`` of the table at ``root`` unless already committed."""
+    if is_committed(spark, root, unit):
+        return False
+    folder = f"data/{unit}-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{root}/{folder}")
+    fs.write_text(spark, f"{root}/{COMMITS}/{unit}", folder)
+    return True
+
+
+def committed_units(spark: SparkSession, root: str) -> list[str]:
+    return [n for n in fs.list_names(spark, f"{root}/{COMMITS}") if not n.endswith(".tmp")]
+
+
+def committed_paths(spark: SparkSession, root: str, units: list[str] | None = None) -> list[str]:
+    units = committed_units(spark, root) if units is None else units
+    return [f"{root}/{fs.read_text(spark, f'{root}/{COMMITS}/{u}').strip()}" for u in units]
+
+
+def read_units(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Union of every committed unit."""
+    paths = committed_paths(spark, root)
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table_path}/{VERSION_PREFIX}{versions[-1]}")
+    return spark.read.schema(schema).parquet(*paths)
 
 
-def commit_version(spark: SparkSession, table_path: str, df: DataFrame, tag: str = "") -> int:
-    """Write ``df`` as the next version of the table and commit it."""
-    versions = committed_versions(spark, table_path)
-    nxt = (versions[-1] + 1) if versions else 1
-    df.write.mode("overwrite").parquet(f"{table_path}/{VERSION_PREFIX}{nxt}")
-    fs.write_text(spark, f"{table_path}/{COMMIT_PREFIX}{nxt}", tag)
-    return nxt
+# Versioned keyed tables: unit names are zero-padded version numbers.
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(u) for u in committed_units(spark, root) if u.isdigit())
+
+
+def version_name(v: int) -> str:
+    return f"{v:010d}"
+
+
+def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
+    versions = committed_versions(spark, root)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(committed_paths(spark, root, [version_name(versions[-1])])[0])
 
 
-def upsert_by_key(spark: SparkSession, table_path: str, updates: DataFrame, keys: list[str]) -> DataFrame:
+def upsert_by_key(spark: SparkSession, root: str, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Merge rows into a keyed table: matched keys are replaced, new keys inserted.
 
     Rows of ``updates`` that share a key are collapsed first.  Merging the
     same rows again leaves the table unchanged.
     """
-    current = read_latest(spark, table_path, updates.schema)
+    current = read_latest(spark, root, updates.schema)
     fresh = updates.dropDuplicates(keys)
     merged = current.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh)
-    version = commit_version(spark, table_path, merged)
-    return spark.read.schema(updates.schema).parquet(f"{table_path}/{VERSION_PREFIX}{version}")
+    versions = committed_versions(spark, root)
+    write_unit(spark, root, version_name((versions[-1] + 1) if versions else 1), merged)
+    return read_latest(spark, root, updates.schema)

@@ -11,7 +11,7 @@ from nightcab.functions.grid import DEFAULT_GRID, Grid
 from nightcab.functions.times import parse_wallclock
 from nightcab.operators import trips as trip_ops
 from nightcab.sources import fs
-from nightcab.sources.tables_io import committed_versions, read_latest
+from nightcab.sources.tables_io import is_committed, read_latest, read_units, version_name, write_unit
 
 FLOW_SCHEMA = "grid_id int, pickups bigint, dropoffs bigint, tip double"
 
@@ -39,22 +39,22 @@ def night_cell_counts_stream(spark: SparkSession, landing: str, checkpoint: str,
                              grid: Grid = DEFAULT_GRID) -> StreamingQuery:
     """Running per-cell night pickups, dropoffs and tips, kept in streaming state.
 
-    The state holds one row per cell, so the complete result is rewritten
-    to ``out`` after every micro-batch (an idempotent overwrite, safe to
-    replay).
+    The state holds one row per cell, so the complete result is published
+    as a new committed unit after every micro-batch; readers take the
+    latest, and a replayed batch finds its unit already committed.
     """
     flows = trip_ops.trip_flows(read_trip_stream(spark, landing), grid=grid)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.where((F.col("pickups") > 0) | (F.col("dropoffs") > 0)).write.mode("overwrite").parquet(out)
+        result = batch.where((F.col("pickups") > 0) | (F.col("dropoffs") > 0))
+        write_unit(spark, out, version_name(batch_id), result)
 
     return run_available(flows.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
 
 def read_cell_counts(spark: SparkSession, out: str) -> DataFrame:
-    if not fs.exists(spark, out):
-        return spark.createDataFrame([], FLOW_SCHEMA)
-    return spark.read.schema(FLOW_SCHEMA).parquet(out)
+    """The complete result published by the latest committed micro-batch."""
+    return read_latest(spark, out, FLOW_SCHEMA)
 
 
 # --- merged per-batch deltas --------------------------------------------------
@@ -70,8 +70,8 @@ def cell_stats_upsert_stream(spark: SparkSession, landing: str, checkpoint: str,
     table.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version in committed_versions(spark, table):
+        version = version_name(batch_id + 1)
+        if is_committed(spark, table, version):
             return
         delta = trip_ops.trip_flows(batch, grid=grid)
         current = read_latest(spark, table, delta.schema)
@@ -82,17 +82,13 @@ def cell_stats_upsert_stream(spark: SparkSession, landing: str, checkpoint: str,
                  F.sum("tip").alias("tip"))
             .where((F.col("pickups") > 0) | (F.col("dropoffs") > 0))
         )
-        merged.write.mode("overwrite").parquet(f"{table}/v={version}")
-        fs.write_text(spark, f"{table}/_committed_{version}", str(batch_id))
+        write_unit(spark, table, version, merged)
 
     return run_available(read_trip_stream(spark, landing).writeStream.foreachBatch(merge), checkpoint)
 
 
 def read_upserted(spark: SparkSession, table: str) -> DataFrame:
-    versions = committed_versions(spark, table)
-    if not versions:
-        return spark.createDataFrame([], FLOW_SCHEMA)
-    return spark.read.schema(FLOW_SCHEMA).parquet(f"{table}/v={versions[-1]}")
+    return read_latest(spark, table, FLOW_SCHEMA)
 
 
 # --- quarantine -------------------------------------------------------------
@@ -129,8 +125,9 @@ def hourly_pickup_windows_stream(spark: SparkSession, landing: str, checkpoint:
     """Hourly pickups per cell over event time, as trip files land.
 
     Each micro-batch counts its own trips per (hour window, cell) and writes
-    those partial counts to a log partitioned by batch id; a replayed batch
-    overwrites its own partition, so a restart never counts a file twice.
+    those partial counts as a committed unit named by its batch id; a
+    replayed batch finds its unit already committed, so a restart never
+    counts a file twice.
     Late-reported trips simply add to their window, however late they are,
     and ``read_windows`` sums the partial counts.  ``closed_windows`` tells
     which windows the lateness allowance has closed.
@@ -140,21 +137,15 @@ def hourly_pickup_windows_stream(spark: SparkSession, landing: str, checkpoint:
         scoped = batch.where(grid.contains(*trip_ops.PICKUP)).select(
             F.date_trunc("hour", ts).alias("window_start"), grid.cell(*trip_ops.PICKUP).alias("grid_id")
         ).where(F.col("window_start").isNotNull())
-        (
-            scoped.groupBy("window_start", "grid_id").agg(F.count(F.lit(1)).alias("pickups"))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(log)
-        )
+        counts = scoped.groupBy("window_start", "grid_id").agg(F.count(F.lit(1)).alias("pickups"))
+        write_unit(spark, log, version_name(batch_id), counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     return run_available(read_trip_stream(spark, landing).writeStream.foreachBatch(log_batch), checkpoint)
 
 
 def read_windows(spark: SparkSession, log: str) -> DataFrame:
     """Pickups of every (window, cell), summed over the logged micro-batches."""
-    if not fs.exists(spark, log):
-        return spark.createDataFrame([], "window_start timestamp_ntz, grid_id int, pickups bigint")
-    entries = spark.read.schema(WINDOW_LOG_SCHEMA).parquet(log)
+    entries = read_units(spark, log, WINDOW_LOG_SCHEMA)
     return entries.groupBy("window_start", "grid_id").agg(F.sum("pickups").cast("bigint").alias("pickups"))
 
 

@@ -136,9 +136,10 @@ def test_restartable_ingest_survives_a_crash_midway(spark):
     target = work_dir(spark, "test_ingest")
     trips = read_table(spark, base, "taxi_trips")
     tables.ingest_files(spark, trips, target, max_files=3)
-    # A crash after writing a file's rows but before its commit: the rows are rewritten on restart.
+    # A crash after writing a file's rows but before its commit marker: the
+    # half-written folder stays invisible and the file is ingested again.
     name = tables.pending_files(spark, trips, target)[0]
-    trips.where(F.col("source_file") == name).write.mode("overwrite").parquet(f"{target}/data/{name}")
+    trips.where(F.col("source_file") == name).write.parquet(f"{target}/data/{name}-crashed")
     tables.ingest_files(spark, trips, target)
     same_rows(spark_rows(tables.read_ingested(spark, target)), spark_rows(trips))
 
