@@ -64,14 +64,17 @@ def tip_model_cv_fit(feats: DataFrame, grid: list[float] = REG_GRID, folds: int
 
 def tip_model_cv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-validated ridge tip model: weights, chosen penalty and held-out quality."""
-    feats = _features(spark, base_dir)
-    out = work_dir(spark, "tip_model_cv")
-    cells.summarize(feats, ["label", *FEATURES]).write.mode("errorifexists").parquet(f"{out}/summary")
-    model, _, n_train = tip_model_cv_fit(feats)
-    test = model.transform(feats.where(is_test()))
-    metrics = m.regression_metrics(test)
-    n_test = test.count()
-    model.save(spark, f"{out}/model")
+    # One row per cell at most: cached once, read by every fit and metric.
+    feats = _features(spark, base_dir).persist()
+    try:
+        out = work_dir(spark, "tip_model_cv")
+        cells.summarize(feats, ["label", *FEATURES]).write.mode("errorifexists").parquet(f"{out}/summary")
+        model, _, n_train = tip_model_cv_fit(feats)
+        metrics = m.regression_metrics(model.transform(feats.where(is_test())))
+        n_test = metrics.pop("n")
+        model.save(spark, f"{out}/model")
+    finally:
+        feats.unpersist()
     rows = model.terms() + [("reg_param", model.params["reg_param"])]
     rows += [(k, v) for k, v in metrics.items()]
     rows += [("test_rows", float(n_test)), ("train_rows", float(n_train))]
@@ -185,9 +188,20 @@ def gradient_tip_regression(spark: SparkSession, base_dir: str, iters: int = 100
 # --- k-means ---------------------------------------------------------------
 
 def cluster_points(points: DataFrame, k: int, max_iter: int, seed: int, tol: float = 1e-6) -> list[tuple[int, float, float]]:
-    """K-means centres (Euclidean on degrees) of (lat, lon) points."""
-    vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="features").fit(vec)
+    """K-means centres (Euclidean on degrees) of (lat, lon) points.
+
+    Repeated positions are collapsed first into one weighted point each; a
+    weighted mean over distinct positions equals the plain mean over all
+    points, so the centres are those of the full point set while each round
+    reads only the distinct positions (coordinates are single-precision
+    readings, so there are far fewer of those than trips).
+    """
+    weighted = points.groupBy("lat", "lon").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(weighted).persist()
+    try:
+        model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="features", weightCol="weight").fit(vec)
+    finally:
+        vec.unpersist()
     return [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())]
 
 
@@ -209,11 +223,7 @@ def pickup_cluster_job(spark: SparkSession, trips_path: str, out_path: str, k: i
                        grid: Grid | None = None) -> DataFrame:
     """Cluster pickups of the trips at ``trips_path``; save the centres at ``out_path``."""
     trips = spark.read.parquet(trips_path)
-    pts = pickup_points(trips, grid).persist()
-    try:
-        centres = cluster_points(pts, k, max_iter, seed)
-    finally:
-        pts.unpersist()
+    centres = cluster_points(pickup_points(trips, grid), k, max_iter, seed)
     return save_centres(spark, centres, out_path)
 
 
@@ -275,6 +285,7 @@ def tip_model_published_split(spark: SparkSession, base_dir: str, seed: int = 11
         best = cv.fit(train).bestModel
         scored = best.transform(test)
         metrics = m.regression_metrics(scored)
+        metrics.pop("n", None)
         rows = [("intercept", float(best.intercept), None)]
         rows += [(f, float(w), None) for f, w in zip(FEATURES, best.coefficients.toArray())]
         rows += [("reg_param", float(best.getRegParam()), None)]
