@@ -197,11 +197,9 @@ def cluster_points(points: DataFrame, k: int, max_iter: int, seed: int, tol: flo
     readings, so there are far fewer of those than trips).
     """
     weighted = points.groupBy("lat", "lon").agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(weighted).persist()
-    try:
-        model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="features", weightCol="weight").fit(vec)
-    finally:
-        vec.unpersist()
+    # Left unpersisted: KMeans caches its own vectors (MEMORY_AND_DISK) for the rounds.
+    vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(weighted)
+    model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="features", weightCol="weight").fit(vec)
     return [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())]
 
 
