@@ -293,3 +293,11 @@ def tip_model_published_split(spark: SparkSession, base_dir: str, seed: int = 11
     finally:
         feats.unpersist()
     return spark.createDataFrame(rows, "term string, value double, published double")
+
+
+def model_input_from_sql(spark: SparkSession, sql: str) -> DataFrame:
+    """Model input from caller-supplied SQL over the catalog, incomplete rows dropped.
+
+    Each call runs its own query; nothing is memoized between calls.
+    """
+    return spark.sql(sql).na.drop()

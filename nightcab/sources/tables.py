@@ -73,3 +73,48 @@ def read_licences(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
         .option("multiLine", True)
         .csv(path)
     )
+
+
+def read_monthly_extracts(spark: SparkSession, path: str, colour: str = "yellow") -> DataFrame:
+    """Monthly CSV extracts of one cab colour as one table.
+
+    Each file's own header line is skipped; ``source_file`` is the name of
+    the file a row came from, so colour and month can be derived from it.
+    Layouts are bound by name through the colour's declared schema.
+    """
+    from pyspark.sql import functions as F
+
+    schema = schemas.TRIP_LINE_SCHEMA if colour == "yellow" else StructType(schemas.GREEN_SCHEMA.fields[:-1])
+    df = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    return df.withColumn("source_file", F.col("_metadata.file_name"))
+
+
+def read_venue_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Venue export CSV files, whose category field holds commas inside quotes."""
+    ddl = ", ".join(f"`{c}` string" for c in schemas.VENUE_EXPORT_FIELDS)
+    return (
+        spark.read.schema(ddl)
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .csv(path)
+    )
+
+
+def read_labelled(spark: SparkSession, path: str, label: int = 0, features: tuple[int, ...] = (1,),
+                  sep: str = ",") -> DataFrame:
+    """Delimited text rows as a double ``label`` and ``f<i>`` feature columns, by field position.
+
+    Fields that are missing or not numbers become null.
+    """
+    from pyspark.sql import functions as F
+
+    tokens = F.split(F.translate(F.col("value"), "()", ""), sep, -1)
+
+    def field(i: int):
+        return F.trim(F.get(tokens, i)).try_cast("double")
+
+    return spark.read.text(path).select(
+        field(label).alias("label"), *[field(i).alias(f"f{i}") for i in features]
+    )
