@@ -9,21 +9,30 @@ from pyspark.sql import functions as F
 def with_positions(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
     """Adds ``position``: the 0-based rank of each row in ``order``.
 
-    Rows are range-partitioned on the order keys; each range numbers its own
-    rows, and a tiny per-range count table turns local numbers into global
-    ones.  Only one row per range ever meets in one place.
+    Rows are range-partitioned on the order keys plus a per-row tiebreaker,
+    so even a key shared by a large share of all rows spreads over several
+    ranges; each range numbers its own rows, and a tiny per-range count
+    table turns local numbers into global ones.  Rows equal in the order
+    keys take consecutive positions in an unspecified order.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1)
+    keys = [*order, "_tie"]
+    ranged = (
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, *keys)
+        .withColumn("_range", F.spark_partition_id())
+    )
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*keys)) - 1)
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).select("_range", "_offset")
     # One row per range partition: a bound fixed by the partition count.
     joined = local.join(F.broadcast(offsets), "_range")
-    return joined.withColumn("position", (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_range", "_local", "_offset")
+    return joined.withColumn("position", (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
+        "_range", "_local", "_offset", "_tie"
+    )
 
 
 def slice_rows(df: DataFrame, order: list[str], start: int = 0, end: int = 2999) -> DataFrame:

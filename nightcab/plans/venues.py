@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,11 @@ from nightcab.operators.spatial import radius_pairs
 from nightcab.plans.cell_stats import build_cell_stats, save_cell_stats
 from nightcab.session import work_dir
 from nightcab.sources.tables import read_table
+from nightcab.sources import fs
 from nightcab.sources.text import parse_trip_lines as parse_lines
 
+log = logging.getLogger(__name__)
+
 
 def licence_venue_candidates(spark: SparkSession, base_dir: str, radius_m: float = 20.0) -> DataFrame:
     """All licence/venue pairs within a radius, with their distance."""
@@ -36,7 +41,10 @@ def enrich_licences_job(spark: SparkSession, licences: DataFrame, directory: Dat
     saved.select(*venue_ops.ENRICHED_COLUMNS).coalesce(1).write.mode("errorifexists").option("header", True).csv(
         f"{out_path}/csv"
     )
-    return saved, int(kept.get["n"])
+    n = int(kept.get["n"])
+    log.info("venues kept: %d", n)
+    fs.write_text(spark, f"{out_path}/venues_kept.txt", str(n))
+    return saved, n
 
 
 def _enriched(spark: SparkSession, base_dir: str, job: str) -> DataFrame:

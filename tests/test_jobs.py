@@ -196,3 +196,21 @@ def test_normalize_and_active_licences_run_on_odd_rows(spark):
     base = sf_dir("odd")
     assert licences.normalize_licence_addresses(spark, base).count() == read_table(spark, base, "licences").count()
     assert licences.active_licences_by_county(spark, base).where("active <= 0").count() == 0
+
+
+def test_positions_split_a_hot_key(spark):
+    df = spark.createDataFrame([(1,)] * 300 + [(0,)] * 5 + [(2,)] * 5, "k long")
+    out = with_positions(df, ["k"], partitions=4)
+    rows = sorted((r.position, r.k) for r in out.collect())
+    assert [p for p, _ in rows] == list(range(310))
+    assert [k for _, k in rows] == [0] * 5 + [1] * 300 + [2] * 5
+
+
+def test_enrich_reports_venues_kept(spark):
+    base = sf_dir("sf0.01")
+    out = work_dir(spark, "test_enrich_count")
+    saved, n = venues.enrich_licences_job(spark, read_table(spark, base, "licences"),
+                                          read_table(spark, base, "venue_directory"), out)
+    assert n == saved.count()
+    from nightcab.sources import fs
+    assert fs.read_text(spark, f"{out}/venues_kept.txt").strip() == str(n)
