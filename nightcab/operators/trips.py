@@ -115,14 +115,16 @@ VALIDATION_RULES = [
 ]
 
 
-def validation_reason(pickup_text: str = "tpep_pickup_datetime", dropoff_text: str = "tpep_dropoff_datetime") -> Column:
-    """The first failed validation rule of a trip row, null when it passes all."""
-    pu = parse_wallclock(pickup_text)
-    do = parse_wallclock(dropoff_text)
-    coords = [F.col(c) for c in (*PICKUP, *DROPOFF)]
+def validation_reason(pickup_ts: str = "_pickup_ts", dropoff_ts: str = "_dropoff_ts") -> Column:
+    """The first failed validation rule of a trip row, null when it passes all.
+
+    Takes the already-parsed pickup and dropoff times (see ``with_reason``),
+    so each time string is parsed once per row however many rules use it.
+    """
+    pu, do = F.col(pickup_ts), F.col(dropoff_ts)
     missing = F.lit(False)
-    for c in coords:
-        missing = missing | c.isNull()
+    for c in (*PICKUP, *DROPOFF):
+        missing = missing | F.col(c).isNull()
 
     def at_zero(lat: str, lon: str) -> Column:
         return (F.col(lat) == 0) & (F.col(lon) == 0)
@@ -138,8 +140,13 @@ def validation_reason(pickup_text: str = "tpep_pickup_datetime", dropoff_text: s
     )
 
 
-def with_reason(trips: DataFrame) -> DataFrame:
-    return trips.withColumn("reason", validation_reason())
+def with_reason(trips: DataFrame, name: str = "reason") -> DataFrame:
+    """Adds the first failed validation rule (null when the row is valid)."""
+    parsed = trips.withColumns({
+        "_pickup_ts": parse_wallclock("tpep_pickup_datetime"),
+        "_dropoff_ts": parse_wallclock("tpep_dropoff_datetime"),
+    })
+    return parsed.withColumn(name, validation_reason()).drop("_pickup_ts", "_dropoff_ts")
 
 
 def trip_durations(trips: DataFrame) -> DataFrame:

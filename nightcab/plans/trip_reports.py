@@ -106,7 +106,9 @@ def monthly_trip_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trip_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per monthly file and validation outcome (``valid`` when no rule fails)."""
-    t = _trips(spark, base_dir).select("source_file", F.coalesce(trip_ops.validation_reason(), F.lit("valid")).alias("reason"))
+    t = trip_ops.with_reason(_trips(spark, base_dir), "outcome").select(
+        "source_file", F.coalesce("outcome", F.lit("valid")).alias("reason")
+    )
     return t.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
