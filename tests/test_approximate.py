@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from nightcab.plans import models, trip_reports
 from tests.helpers import duck_rows, sf_dir

@@ -214,3 +214,12 @@ def test_enrich_reports_venues_kept(spark):
     assert n == saved.count()
     from nightcab.sources import fs
     assert fs.read_text(spark, f"{out}/venues_kept.txt").strip() == str(n)
+
+
+def test_text_round_trip_both_copies_equal_the_cell_table(spark):
+    base = sf_dir("sf0.01")
+    stats = spark_rows(cell_stats.night_cell_stats(spark, base))
+    from_tuples = spark_rows(cell_stats.cell_stats_text_roundtrip(spark, base))
+    from_csv = spark_rows(spark.table("cell_stats_csv_copy"))
+    same_rows(from_tuples, stats, rel=0, abs_tol=0)
+    same_rows(from_csv, stats, rel=0, abs_tol=0)
