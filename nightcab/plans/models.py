@@ -301,3 +301,39 @@ def model_input_from_sql(spark: SparkSession, sql: str) -> DataFrame:
     Each call runs its own query; nothing is memoized between calls.
     """
     return spark.sql(sql).na.drop()
+
+
+def cell_tip_residuals(spark: SparkSession, base_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Where the tip model is most wrong: each cell's residual beside its busiest
+    night hour and its directory venue mix.
+
+    residual = label - prediction of the selected tip model; rank 1 is the
+    largest absolute residual.  Joined per cell with the busiest pickup hour
+    (all hours) and the share of directory venues that are restaurants or
+    nightlife; all three inputs hold at most one row per cell.
+    """
+    from pyspark.sql import Window
+
+    from nightcab.operators.venues import has_alias
+    from nightcab.plans.trip_reports import busiest_hour_per_cell
+
+    scored = score_cells(spark, base_dir).withColumn("residual", F.col("label") - F.col("prediction"))
+    busiest = busiest_hour_per_cell(spark, base_dir).select(
+        "grid_id", F.col("hour").alias("busiest_hour"), F.col("share").alias("busiest_hour_share")
+    )
+    directory = read_table(spark, base_dir, "venue_directory").where(grid.contains("lat", "lon"))
+    mix = directory.groupBy(grid.cell("lat", "lon").alias("grid_id")).agg(
+        F.count(F.lit(1)).alias("directory_venues"),
+        F.avg(F.when(has_alias("categories", ("restaurants",)), 1.0).otherwise(0.0)).alias("restaurant_share"),
+        F.avg(F.when(has_alias("categories", ("nightlife",)), 1.0).otherwise(0.0)).alias("nightlife_share"),
+    )
+    joined = scored.join(cells.bounded_broadcast(busiest, grid.max_cells), "grid_id", "left").join(
+        cells.bounded_broadcast(mix, grid.max_cells), "grid_id", "left"
+    )
+    rank = F.row_number().over(Window.orderBy(F.abs("residual").desc(), F.col("grid_id").asc()))
+    # The scored table holds at most one row per grid cell, so one ordered window is small.
+    return joined.withColumn("rank", rank.cast("int")).select(
+        "rank", "grid_id", "split", "label", "prediction", "residual", "busiest_hour", "busiest_hour_share",
+        F.coalesce("directory_venues", F.lit(0).cast("bigint")).alias("directory_venues"),
+        "restaurant_share", "nightlife_share",
+    )

@@ -228,3 +228,26 @@ def address_matches(licences: DataFrame, directory: DataFrame,
 
 def licence_address_venue_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     return address_matches(read_table(spark, base_dir, "licences"), read_table(spark, base_dir, "venue_directory"))
+
+
+def match_agreement(licences: DataFrame, directory: DataFrame, radius_m: float = 20.0) -> DataFrame:
+    """Per county: licences matched by coordinates, by address text, by both,
+    and how often both pick the same venue."""
+    by_position = venue_ops.match_licences(licences, directory, radius_m).select(
+        "license_s_no", F.col("id").alias("position_id")
+    )
+    by_address = address_matches(licences, directory).select("license_s_no", F.col("id").alias("address_id"))
+    lic = licences.dropDuplicates(["license_s_no"]).select("license_s_no", "county_name")
+    both = lic.join(by_position, "license_s_no", "left").join(by_address, "license_s_no", "left")
+    agree = F.col("position_id") == F.col("address_id")
+    return both.groupBy("county_name").agg(
+        F.count(F.lit(1)).alias("licences"),
+        F.count("position_id").alias("position_matches"),
+        F.count("address_id").alias("address_matches"),
+        F.count_if(F.col("position_id").isNotNull() & F.col("address_id").isNotNull()).alias("both_matched"),
+        F.count_if(F.coalesce(agree, F.lit(False))).alias("same_venue"),
+    ).withColumn("agreement", F.try_divide(F.col("same_venue").cast("double"), F.col("both_matched").cast("double")))
+
+
+def licence_match_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return match_agreement(read_table(spark, base_dir, "licences"), read_table(spark, base_dir, "venue_directory"))

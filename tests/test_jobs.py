@@ -223,3 +223,25 @@ def test_text_round_trip_both_copies_equal_the_cell_table(spark):
     from_csv = spark_rows(spark.table("cell_stats_csv_copy"))
     same_rows(from_tuples, stats, rel=0, abs_tol=0)
     same_rows(from_csv, stats, rel=0, abs_tol=0)
+
+
+def test_cell_tip_residuals_laws(spark):
+    from nightcab.plans import models as model_plans
+
+    base = sf_dir("sf0.01")
+    rows = model_plans.cell_tip_residuals(spark, base).collect()
+    assert sorted(r.rank for r in rows) == list(range(1, len(rows) + 1))
+    ordered = sorted(rows, key=lambda r: r.rank)
+    assert all(abs(a.residual) >= abs(b.residual) for a, b in zip(ordered, ordered[1:]))
+    assert all(abs(r.residual - (r.label - r.prediction)) < 1e-12 for r in rows)
+    assert len(rows) == cell_stats.cell_features(spark, base).count()
+
+
+def test_licence_match_agreement_laws(spark):
+    base = sf_dir("odd")
+    rows = venues.licence_match_agreement(spark, base).collect()
+    lic = read_table(spark, base, "licences")
+    assert sum(r.licences for r in rows) == lic.select("license_s_no").distinct().count()
+    for r in rows:
+        assert r.same_venue <= r.both_matched <= min(r.position_matches, r.address_matches) <= r.licences
+        assert r.agreement is None or 0.0 <= r.agreement <= 1.0
