@@ -121,40 +121,67 @@ WINDOW_LOG_SCHEMA = "window_start timestamp_ntz, grid_id int, pickups bigint, ba
 
 
 def hourly_pickup_windows_stream(spark: SparkSession, landing: str, checkpoint: str, log: str,
-                                 grid: Grid = DEFAULT_GRID) -> StreamingQuery:
+                                 grid: Grid = DEFAULT_GRID, lateness_days: int = 45) -> StreamingQuery:
     """Hourly pickups per cell over event time, as trip files land.
 
     Each micro-batch counts its own trips per (hour window, cell) and writes
-    those partial counts as a committed unit named by its batch id; a
-    replayed batch finds its unit already committed, so a restart never
-    counts a file twice.
-    Late-reported trips simply add to their window, however late they are,
-    and ``read_windows`` sums the partial counts.  ``closed_windows`` tells
-    which windows the lateness allowance has closed.
+    those partial counts under ``log/counts`` as a committed unit named by
+    its batch id; a replayed batch finds its unit already committed, so a
+    restart never counts a file twice.  Late-reported trips add to their
+    window however late they are, and ``read_windows`` sums the counts.
+
+    The batch also advances an event-time horizon (the latest window seen)
+    and emits, under ``log/closed``, every window whose end plus the
+    lateness allowance passed the horizon during this batch, with its count
+    so far: the windows that can no longer change.  Only the newly closed
+    time range of the log is read.
     """
+    allowance = F.expr(f"INTERVAL {int(lateness_days)} DAYS 1 HOURS")
+
     def log_batch(batch: DataFrame, batch_id: int) -> None:
+        unit = version_name(batch_id)
         ts = parse_wallclock("tpep_pickup_datetime")
         scoped = batch.where(grid.contains(*trip_ops.PICKUP)).select(
             F.date_trunc("hour", ts).alias("window_start"), grid.cell(*trip_ops.PICKUP).alias("grid_id")
         ).where(F.col("window_start").isNotNull())
         counts = scoped.groupBy("window_start", "grid_id").agg(F.count(F.lit(1)).alias("pickups"))
-        write_unit(spark, log, version_name(batch_id), counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        write_unit(spark, f"{log}/counts", unit, counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
+        # Everything below is recomputed identically if the batch is replayed.
+        before = _horizon(spark, log, below=unit)
+        newest = read_units(spark, f"{log}/counts", WINDOW_LOG_SCHEMA).where(F.col("batch_id") == batch_id).agg(
+            F.max("window_start")
+        ).first()[0]
+        known = [h for h in (before, newest) if h is not None]
+        after = max(known) if known else None
+        if after is not None and not is_committed(spark, f"{log}/closed", unit):
+            closing = read_windows(spark, log).where(F.col("window_start") + allowance <= F.lit(after))
+            if before is not None:
+                closing = closing.where(F.col("window_start") + allowance > F.lit(before))
+            write_unit(spark, f"{log}/closed", unit, closing)
+        if after is not None:
+            marker = f"{log}/_horizons/{unit}_{after:%Y%m%d%H%M%S}"
+            if not fs.exists(spark, marker):
+                fs.write_text(spark, marker, "")
 
     return run_available(read_trip_stream(spark, landing).writeStream.foreachBatch(log_batch), checkpoint)
 
 
+def _horizon(spark: SparkSession, log: str, below: str):
+    """Latest window start seen by the batches before ``below``."""
+    import datetime as dt
+
+    stamps = [n.rsplit("_", 1)[1] for n in fs.list_names(spark, f"{log}/_horizons")
+              if not n.endswith(".tmp") and n.rsplit("_", 1)[0] < below]
+    return max((dt.datetime.strptime(x, "%Y%m%d%H%M%S") for x in stamps), default=None)
+
+
 def read_windows(spark: SparkSession, log: str) -> DataFrame:
     """Pickups of every (window, cell), summed over the logged micro-batches."""
-    entries = read_units(spark, log, WINDOW_LOG_SCHEMA)
+    entries = read_units(spark, f"{log}/counts", WINDOW_LOG_SCHEMA)
     return entries.groupBy("window_start", "grid_id").agg(F.sum("pickups").cast("bigint").alias("pickups"))
 
 
-def closed_windows(spark: SparkSession, log: str, lateness_days: int = 45) -> DataFrame:
-    """Windows that can no longer change: their end plus the lateness
-    allowance lies before the latest event time seen so far."""
-    windows = read_windows(spark, log)
-    horizon = windows.agg(F.max("window_start")).first()[0]
-    if horizon is None:
-        return windows
-    end = F.col("window_start") + F.expr(f"INTERVAL {int(lateness_days)} DAYS 1 HOURS")
-    return windows.where(end <= F.lit(horizon))
+def closed_windows(spark: SparkSession, log: str) -> DataFrame:
+    """The windows emitted as closed so far, each once, with the count at closing."""
+    return read_units(spark, f"{log}/closed", "window_start timestamp_ntz, grid_id int, pickups bigint")
