@@ -245,3 +245,24 @@ def test_licence_match_agreement_laws(spark):
     for r in rows:
         assert r.same_venue <= r.both_matched <= min(r.position_matches, r.address_matches) <= r.licences
         assert r.agreement is None or 0.0 <= r.agreement <= 1.0
+
+
+def test_cell_stats_survive_repartitioning(spark):
+    base = sf_dir("sf0.01")
+    trips = read_table(spark, base, "taxi_trips")
+    points = read_table(spark, base, "venue_points")
+    a = spark_rows(cell_stats.build_cell_stats(trips, points))
+    b = spark_rows(cell_stats.build_cell_stats(trips.repartition(13, "payment_type"), points.repartition(3)))
+    same_rows(a, b)
+
+
+def test_pickups_sum_to_filtered_trip_count(spark):
+    base = sf_dir("odd")
+    trips = read_table(spark, base, "taxi_trips")
+    flows = trip_ops.trip_flows(trips)
+    night_in_box = trip_ops.in_hour_window(trips, 22, 3).where(cells.DEFAULT_GRID.contains(*trip_ops.PICKUP)).count()
+    assert flows.agg(F.sum("pickups")).first()[0] == night_in_box
+    with_dropoff = trip_ops.in_hour_window(trips, 22, 3).where(
+        cells.DEFAULT_GRID.contains(*trip_ops.PICKUP) & F.col("dropoff_latitude").isNotNull()
+        & F.col("dropoff_longitude").isNotNull()).count()
+    assert flows.agg(F.sum("dropoffs")).first()[0] == with_dropoff
