@@ -30,7 +30,8 @@ def materialize_evening_trips(spark: SparkSession, trips: DataFrame, table: str)
     """Append the evening trips (pickup 20:00-23:59) to a managed table.
 
     The table is created when missing; a rerun appends again, so the table
-    then holds every row twice.  Returns the rows this run appended.
+    then holds every row twice.  Returns the table (in a fresh database,
+    exactly the rows of this run).
     """
     subset = trip_ops.in_hour_window(trips, *EVENING_HOURS).select(*schemas.TRIP_COLUMNS)
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.TRIP_SCHEMA.fields)
