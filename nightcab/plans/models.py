@@ -22,7 +22,8 @@ from nightcab.functions.times import NIGHT_HOURS, in_hours, parse_wallclock
 from nightcab.operators import cells
 from nightcab.operators import models as m
 from nightcab.operators.trips import PICKUP
-from nightcab.plans.cell_stats import cell_features as cell_features_of, night_cell_stats
+from nightcab.plans.cell_stats import build_cell_stats, night_cell_stats, save_cell_stats
+from nightcab.plans.cell_stats import cell_features as cell_features_of
 from nightcab.session import work_dir
 from nightcab.sources import fs
 from nightcab.sources.tables import read_table
@@ -337,3 +338,33 @@ def cell_tip_residuals(spark: SparkSession, base_dir: str, grid: Grid = DEFAULT_
         F.coalesce("directory_venues", F.lit(0).cast("bigint")).alias("directory_venues"),
         "restaurant_share", "nightlife_share",
     )
+
+
+def tip_model_card_only(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cross-validated tip model refitted on card trips only, beside the all-trips model.
+
+    Cash tips are not recorded, so cash trips add zero tips and dilute the
+    tip-rate label.  Both models use the same cells, folds and penalty grid;
+    the result has one row per term with the value of each model.
+    """
+    trips = read_table(spark, base_dir, "taxi_trips")
+    points = read_table(spark, base_dir, "venue_points")
+    out = work_dir(spark, "tip_model_card_only")
+    card_stats = save_cell_stats(spark, build_cell_stats(trips.where(F.col("payment_type") == 1), points),
+                                 f"{out}/card_cells", view=None)
+    rows = {}
+    for label, feats in (("all_trips", _features(spark, base_dir)), ("card_trips", cells.cell_features(card_stats))):
+        feats = feats.persist()
+        try:
+            model, _, n_train = tip_model_cv_fit(feats)
+            metrics = m.regression_metrics(model.transform(feats.where(is_test())))
+        finally:
+            feats.unpersist()
+        terms = model.terms() + [("reg_param", model.params["reg_param"]), ("train_rows", float(n_train))]
+        terms += [(k, v) for k, v in metrics.items()]
+        for term, value in terms:
+            rows.setdefault(term, {})[label] = None if value is None else float(value)
+    return spark.createDataFrame(
+        [(t, v.get("all_trips"), v.get("card_trips")) for t, v in rows.items()],
+        "term string, all_trips double, card_trips double",
+    )

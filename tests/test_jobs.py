@@ -266,3 +266,14 @@ def test_pickups_sum_to_filtered_trip_count(spark):
         cells.DEFAULT_GRID.contains(*trip_ops.PICKUP) & F.col("dropoff_latitude").isNotNull()
         & F.col("dropoff_longitude").isNotNull()).count()
     assert flows.agg(F.sum("dropoffs")).first()[0] == with_dropoff
+
+
+def test_card_only_model_beside_all_trips(spark):
+    from nightcab.plans import models as model_plans
+
+    base = sf_dir("sf0.01")
+    rows = {r.term: r for r in model_plans.tip_model_card_only(spark, base).collect()}
+    assert {"intercept", "pickups", "dropoffs", "avg_review", "avg_ratings", "reg_param", "r2"} <= set(rows)
+    cv = {r.term: r.value for r in model_plans.tip_model_cv(spark, base).collect()}
+    assert abs(rows["intercept"].all_trips - cv["intercept"]) < 1e-9
+    assert rows["reg_param"].card_trips in model_plans.REG_GRID
