@@ -33,7 +33,7 @@ TERM = "term"
 WORD = r"[\p{L}][\p{L}\p{M}'’-]*+"
 #: Words within so many characters of an entity, in its line, are near it.
 NEAR_CHARS = 80
-#: A word must stand near an entity in so many different surroundings before it is judged.
+#: A word near an entity must have had so many different neighbours before it is judged; copies of one text don't count.
 MIN_SURROUNDINGS = 3
 GENERALISE_AT = 0.5
 REMOVE_AT = 0.8
@@ -71,18 +71,19 @@ def find_entities(docs: DataFrame) -> DataFrame:
     return docs.withColumn("entities", F.array_sort(F.concat(*found)))
 
 
-def _near(text: Column, entity: Column) -> Column:
-    """Words near an entity: their start in the text and their lower-case form."""
-    from_here = F.greatest(entity["start"] - NEAR_CHARS, F.lit(0))
-    before = F.substring(text, from_here + 1, entity["start"] - from_here)
-    after = F.substring(text, entity["end"] + 1, F.lit(NEAR_CHARS))
+def _near(text: Column, entity: Column, at: Column) -> Column:
+    """Words near an entity and outside the entities beside it: their start in the text, length and lower-case form."""
+    previous, following = F.get("entities", at - 1)["end"], F.get("entities", at + 1)["start"]
+    from_here = F.greatest(entity["start"] - NEAR_CHARS, previous, F.lit(0))
+    to_here = F.least(entity["end"] + NEAR_CHARS, following)
+    before = F.substring(text, from_here + 1, F.greatest(entity["start"] - from_here, F.lit(0)))
+    after = F.substring(text, entity["end"] + 1, F.greatest(to_here - entity["end"], F.lit(0)))
     line = F.regexp_extract(before, r"[^\n]*\z", 0)
-    skipped = entity["start"] - F.length(line)
 
     def words(part: Column, shift: Column) -> Column:
         return F.transform(_matches(part, WORD), lambda w: F.struct((w["start"] + shift).alias("start"), F.length(w["text"]).alias("length"), F.lower(w["text"]).alias("term")))
 
-    return F.concat(words(line, skipped), words(F.regexp_extract(after, r"\A[^\n]*", 0), entity["end"]))
+    return F.concat(words(line, entity["start"] - F.length(line)), words(F.regexp_extract(after, r"\A[^\n]*", 0), entity["end"]))
 
 
 def revealing_terms(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -112,11 +113,13 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     """
     found = find_entities(docs.drop("terms")).withColumn("_row", F.monotonically_increasing_id())
     found = tables.stored(found, "disclosure_entities")  # also fixes the row numbers
-    near = found.select("_row", "text", "entities", F.explode("entities").alias("e"))
-    near = near.select(F.col("_row").alias("row"), "entities", F.xxhash64("e.kind", F.lower("e.text")).alias("entity"), _near(F.col("text"), F.col("e")).alias("words"))
-    near = near.select("row", "entities", "entity", F.xxhash64("words.term").alias("surroundings"), F.explode("words").alias("w"))
-    near = near.filter(~F.exists("entities", lambda e: (e["start"] < F.col("w.start") + F.col("w.length")) & (e["end"] > F.col("w.start"))))
-    near = tables.stored(near.select("row", "entity", "surroundings", "w.*"), "disclosure_places")
+    near = F.transform("entities", lambda e, at: F.struct(
+        F.xxhash64(e["kind"], F.lower(e["text"])).alias("entity"), _near(F.col("text"), e, at).alias("words")))
+    near = found.select(F.col("_row").alias("row"), F.inline(near))
+    beside = F.transform("words", lambda w, at: F.struct(
+        w["start"], w["length"], w["term"], F.xxhash64(F.get("words", at - 1)["term"], F.get("words", at + 1)["term"]).alias("surroundings")))
+    near = near.select("row", "entity", F.inline(beside))
+    near = tables.stored(near, "disclosure_places")
     revealing = tables.small(tables.stored(revealing_terms(found, near), "disclosure_scores"))
     spans = near.join(revealing, ["entity", "term"]).groupBy("row", "start", "length").agg(F.max("disclosure").alias("disclosure"))
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"), F.lit(TERM).alias("kind"), "disclosure")
