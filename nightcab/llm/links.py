@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightcab.llm import tables
@@ -33,6 +33,11 @@ def components(links: DataFrame) -> DataFrame:
         edges = lower.select(F.col("least").alias("low"), "high").union(lower.select("least", "low")).filter("low < high").distinct()
 
 
+def crowded(buckets: DataFrame) -> DataFrame:
+    """The rows of ``buckets`` whose bucket holds another item too."""
+    return buckets.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).filter("n > 1").drop("n")
+
+
 def leader_links(buckets: DataFrame, salt: int) -> DataFrame:
     """For items that share buckets, one candidate link each: node, leader.
 

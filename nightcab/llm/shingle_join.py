@@ -9,8 +9,8 @@ bound are opened and compared document by document.
 
 Tokens are the lowest shingle hashes of a document (all of a short one).  Two sets
 of similarity 0.75 share three quarters of them on average, so the chance that
-the bound hides a link is below one in a billion.  Tokens of passages that many
-groups share say little and are left out as long as a document keeps enough others.
+the bounds below hide a link is less than one in a billion.  Passages that many
+documents share are looked up last, so they bring hardly any documents together.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightcab.llm import tables
@@ -29,9 +29,10 @@ from nightcab.llm.text_arrays import mix, run_hashes, slices, word_hashes
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 TOKENS = 64
-#: Tokens of more groups than this are common; a document leaves them out if it has ENOUGH_TOKENS others.
-COMMON_GROUPS = 32
-ENOUGH_TOKENS = 24
+#: So many of a document's tokens, the rarest first, lead to all similar ones; of short documents a quarter and one more do.
+FIRST_TOKENS = 40
+#: The least share of their tokens that similar documents have in common.
+LEAST_SHARE = 0.4
 LEADER_TOKENS = 8
 LEADER_ROUNDS = 2
 
@@ -101,25 +102,25 @@ def open_groups(nodes: DataFrame) -> DataFrame:
     held = nodes.select(F.explode("hashes").alias("token"), "set_key", "group")
     shared = held.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("token")
     held = tables.stored(held.join(tables.small(tables.stored(shared, "shared_tokens")), "token"), "held_tokens")
-    matrix = held.select("token", "group").distinct()
-    matrix = tables.stored(matrix.join(matrix.groupBy("token").agg((F.count("*") > COMMON_GROUPS).alias("common")), "token"), "token_groups")
-    common = tables.small(tables.stored(matrix.filter("common").select("token").distinct(), "common_tokens"))
-    # How many tokens a document has besides common ones decides whether it can do without those.
-    n_common = held.join(common, "token", "left_semi").groupBy("set_key").agg(F.count("*").alias("n_common"))
+    matrix = tables.stored(held.select("token", "group").distinct(), "token_groups")
+    # With the rarest tokens first, similar documents share one of their first few. Tokens of one group come before all others.
+    rarity = matrix.groupBy("token").agg(F.count("*").alias("n_groups"))
+    place = F.row_number().over(Window.partitionBy("set_key").orderBy("n_groups", "token"))
+    ranked = held.join(rarity, "token").withColumns({"place": place, "n_held": F.count("*").over(Window.partitionBy("set_key"))})
     size = F.least("n_shingles", F.lit(TOKENS))
-    needs = nodes.join(n_common, "set_key").filter(size - F.col("n_common") < F.least(F.lit(ENOUGH_TOKENS), F.ceil(F.col("n_shingles") / 4) + 1)).select("set_key")
-    rare = held.join(common, "token", "left_anti")
-    crowded = held.join(common, "token", "left_semi").join(needs, "set_key", "left_semi")
-    asked = tables.stored(rare.unionByName(crowded), "asked_tokens")
-    matrix = asked.select("token", F.col("group").alias("other")).distinct()
-    reach = asked.join(matrix, "token").filter("group != other").groupBy("set_key", "other").agg(F.count("*").alias("n"))
-    bound = F.floor(F.least("n_shingles", F.lit(ENOUGH_TOKENS)) / 10)
-    opened = reach.join(nodes.select("set_key", "n_shingles"), "set_key").filter(F.col("n") >= bound).select("set_key", "other")
+    first = F.when(F.col("n_shingles") <= TOKENS, F.floor(F.col("n_shingles") / 4) + 1).otherwise(FIRST_TOKENS)
+    asked = ranked.join(nodes.select("set_key", "n_shingles"), "set_key").filter(F.col("place") + size - F.col("n_held") <= first)
+    asked = tables.stored(asked.select("token", "set_key", "group"), "asked_tokens")
+    met = asked.join(asked.select("token", F.col("group").alias("other")).distinct(), "token").filter("group != other")
+    met = tables.stored(met.select("set_key", "other").distinct(), "met_groups")
+    # The union of a group's tokens bounds what a document shares with any member.
+    reach = met.join(held.select("set_key", "token"), "set_key").join(matrix.withColumnRenamed("group", "other"), ["token", "other"])
+    reach = reach.groupBy("set_key", "other").agg(F.count("*").alias("n")).join(nodes.select("set_key", "n_shingles", "hashes"), "set_key")
+    opened = reach.filter(F.col("n") >= LEAST_SHARE * size)
     members = nodes.select(F.col("group").alias("other"), F.col("set_key").alias("member"), F.col("hashes").alias("theirs"), F.col("n_shingles").alias("n_theirs"))
-    pairs = opened.join(nodes.select("set_key", "hashes", "n_shingles"), "set_key").join(members, "other")
     least, most = F.least("n_shingles", "n_theirs"), F.greatest("n_shingles", "n_theirs")
-    near = (100 * least >= SIMILAR_PERCENT * most) & (F.size(F.array_intersect("hashes", "theirs")) >= 0.4 * F.least(most, F.lit(TOKENS)))
-    return pairs.filter(near).select(F.least("set_key", "member").alias("a"), F.greatest("set_key", "member").alias("b")).distinct()
+    near = (100 * least >= SIMILAR_PERCENT * most) & (F.size(F.array_intersect("hashes", "theirs")) >= LEAST_SHARE * F.least(most, F.lit(TOKENS)))
+    return opened.join(members, "other").filter(near).select(F.least("set_key", "member").alias("a"), F.greatest("set_key", "member").alias("b")).distinct()
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
