@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WALLCLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-US_DATE_PATTERN = r"^\d{2}/\d{2}/\d{4}$"
+WALLCLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+US_DATE_PATTERN = r"^\d{2}/\d{2}/\d{4}\z"
 
 # Hour windows used by the project: late night wraps past midnight.
 NIGHT_HOURS = (22, 3)
@@ -62,9 +62,3 @@ def file_month(source_file: Column | str) -> Column:
     """``yyyy-MM`` taken from a monthly extract name such as ``x_tripdata_2015-03.csv``."""
     m = F.regexp_extract(_c(source_file), r"(\d{4}-\d{2})", 1)
     return F.when(m != "", m)
-
-
-def file_colour(source_file: Column | str) -> Column:
-    """Cab colour taken from a monthly extract name (``yellow_tripdata_...``)."""
-    m = F.regexp_extract(_c(source_file), r"^([A-Za-z]+)_tripdata_", 1)
-    return F.when(m != "", F.lower(m))

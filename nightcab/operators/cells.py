@@ -142,8 +142,3 @@ def neighbourhood_totals(counts: DataFrame, value: str, grid: Grid = DEFAULT_GRI
         .select((F.col("tr") * grid.cols + F.col("tc")).cast("int").alias("grid_id"), "v")
     )
     return sent.groupBy("grid_id").agg(F.sum("v").cast("bigint").alias("block_" + value))
-
-
-def preview(df: DataFrame, n: int = 10) -> DataFrame:
-    """Any n rows, for a quick look; no ordering is implied."""
-    return df.limit(n)

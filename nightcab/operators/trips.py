@@ -15,10 +15,6 @@ COMPAT = "compat"
 CORRECTED = "corrected"
 
 
-def with_pickup_time(trips: DataFrame, text_col: str = "tpep_pickup_datetime", name: str = "pickup_ts") -> DataFrame:
-    return trips.withColumn(name, parse_wallclock(text_col))
-
-
 def in_hour_window(trips: DataFrame, start: int, end: int, text_col: str = "tpep_pickup_datetime") -> DataFrame:
     """Trips whose pickup hour lies in a window (wrapping past midnight when start > end)."""
     return trips.where(in_hours(F.hour(parse_wallclock(text_col)), start, end))
@@ -28,10 +24,6 @@ def pickup_in_box(trips: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     return trips.where(grid.contains(*PICKUP))
 
 
-def tipped(trips: DataFrame, amount: str = "tip_amount") -> DataFrame:
-    return trips.where(F.col(amount) > 0)
-
-
 def trip_cells(trips: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Pickup and dropoff cell and box membership of every trip.
 

@@ -19,7 +19,7 @@ def has_alias(categories: str, aliases: tuple[str, ...]) -> F.Column:
 
 
 def licence_venue_pairs(licences: DataFrame, directory: DataFrame, radius_m: float = 20.0,
-                        salt: int = 1) -> DataFrame:
+                        salt: int = 8) -> DataFrame:
     """Every (licence row, venue) pair within ``radius_m``: license_s_no, id, distance_m."""
     lic = licences.select("license_s_no", F.col("latitude").alias("_llat"), F.col("longitude").alias("_llon"))
     ven = directory.select("id", F.col("lat").alias("_vlat"), F.col("lon").alias("_vlon"))
@@ -40,7 +40,7 @@ def match_licences(licences: DataFrame, directory: DataFrame, radius_m: float =
     pairs = radius_pairs(
         lic.select("license_s_no", F.col("latitude").alias("_llat"), F.col("longitude").alias("_llon")),
         cands.select("id", F.col("lat").alias("_vlat"), F.col("lon").alias("_vlon")),
-        radius_m, "_llat", "_llon", "_vlat", "_vlon",
+        radius_m, "_llat", "_llon", "_vlat", "_vlon", salt=8,
     )
     best = pairs.groupBy("license_s_no").agg(
         F.min_by(F.struct("id", "distance_m"), F.struct("distance_m", "id")).alias("m")
@@ -99,12 +99,16 @@ def _is_header(lines: DataFrame, header: str) -> F.Column:
     return (F.col("line_no") == 1) | (F.col("line") == F.lit(header))
 
 
-QUOTED_FIELD = r'"(?:[^"]|"")*"'
+QUOTED = r'"[^"]*"'
 
 
 def csv_field_count(line: F.Column) -> F.Column:
-    """Number of fields of a CSV line with double-quote quoting."""
-    unquoted = F.regexp_replace(line, QUOTED_FIELD, "Q")
+    """Number of fields of a CSV line with double-quote quoting.
+
+    A doubled quote ends one quoted stretch and begins the next, so what is
+    left outside the stretches are the commas between fields.
+    """
+    unquoted = F.regexp_replace(line, QUOTED, "")
     return F.size(F.split(unquoted, ",", -1))
 
 

@@ -8,6 +8,7 @@ and every fit reads the persisted rows; trips are never rescanned by a fit.
 from __future__ import annotations
 
 import hashlib
+import uuid
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -138,15 +139,29 @@ def encode(model: PipelineModel, stats: DataFrame) -> DataFrame:
 
 
 def fit_or_load(stats: DataFrame, path: str) -> tuple[PipelineModel, bool]:
-    """Reuse the encoder saved at ``path``; otherwise fit it and save it there."""
+    """Reuse the encoder saved under ``path``; otherwise fit it and save it there.
+
+    A marker written after the save names the finished encoder, so one whose
+    save stopped halfway is fitted again.
+    """
     spark = stats.sparkSession
-    if fs.exists(spark, f"{path}/metadata"):
-        return PipelineModel.load(path), False
+    saved = fs.read_text(spark, f"{path}/_saved")
+    if saved:
+        return PipelineModel.load(f"{path}/{saved.strip()}"), False
     model = encoder_pipeline().fit(stats.withColumn("grid_id_text", F.col("grid_id").cast("string")))
-    model.write().save(path)
+    name = uuid.uuid4().hex
+    model.write().save(f"{path}/{name}")
+    fs.write_text(spark, f"{path}/_saved", name)
     return model, True
 
 
+def cell_ids_key(stats: DataFrame) -> str:
+    """A name for the cell ids and their counts, which are all that the encoder learns from."""
+    cells = stats.groupBy("grid_id").agg(F.count(F.lit(1)).alias("n"))
+    key = cells.agg(F.count(F.lit(1)).alias("cells"), F.bit_xor(F.xxhash64("grid_id", "n")).alias("ids")).first()
+    return hashlib.sha1(f"{key.cells} {key.ids}".encode()).hexdigest()[:16]
+
+
 def grid_one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     stats = night_cell_stats(spark, base_dir)
     model = encoder_pipeline().fit(stats.withColumn("grid_id_text", F.col("grid_id").cast("string")))
@@ -156,8 +171,7 @@ def grid_one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
 def encoder_fit_or_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cell-id encoding with a saved encoder, reused by later runs on the same input."""
     stats = night_cell_stats(spark, base_dir)
-    key = hashlib.sha1(base_dir.encode()).hexdigest()[:16]
-    path = work_dir(spark, "encoder_fit_or_load", run_id=key)
+    path = work_dir(spark, "encoder_fit_or_load", run_id=cell_ids_key(stats))
     model, _ = fit_or_load(stats, path)
     return encode(model, stats)
 

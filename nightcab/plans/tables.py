@@ -193,16 +193,19 @@ def upsert_monthly_cell_stats(trips: DataFrame, root: str) -> None:
     """Replace the (file month, cell) rows of every month present in ``trips``.
 
     Each run is committed as one unit partitioned by file month; readers
-    take each month from the latest run that contains it, so reprocessing a
-    month replaces its rows and other months are untouched.
+    take each month from the latest run that covered it, so reprocessing a
+    month replaces its rows and other months are untouched.  A row without a
+    cell marks every month a run covered, also one that had no night trips.
     """
     spark = trips.sparkSession
     t = trips.withColumn("file_month", file_month("source_file"))
     flows = trip_ops.trip_flows(t, keys=("file_month",)).where((F.col("pickups") > 0) | (F.col("dropoffs") > 0))
+    covered = t.select(F.lit(None).cast("int").alias("grid_id"), F.lit(0).cast("bigint").alias("pickups"),
+                       F.lit(0).cast("bigint").alias("dropoffs"), F.lit(0.0).alias("tip"), "file_month").distinct()
+    rows = flows.select("grid_id", "pickups", "dropoffs", "tip", "file_month").unionByName(covered)
     runs = tables_io.committed_versions(spark, root)
     unit = tables_io.version_name((runs[-1] + 1) if runs else 1)
-    tables_io.write_unit(spark, root, unit, flows.select("grid_id", "pickups", "dropoffs", "tip", "file_month"),
-                         partition_by=["file_month"])
+    tables_io.write_unit(spark, root, unit, rows, partition_by=["file_month"])
 
 
 def read_monthly_cell_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -215,7 +218,7 @@ def read_monthly_cell_stats(spark: SparkSession, root: str) -> DataFrame:
         runs = part if runs is None else runs.unionByName(part)
     # One row per file month: a bound set by the calendar, not by trip volume.
     latest = runs.groupBy("file_month").agg(F.max("_run").alias("_run"))
-    return runs.join(F.broadcast(latest), ["file_month", "_run"]).select(
+    return runs.join(F.broadcast(latest), ["file_month", "_run"]).where(F.col("grid_id").isNotNull()).select(
         "file_month", "grid_id", "pickups", "dropoffs", "tip"
     )
 
@@ -237,7 +240,8 @@ def cell_stats_monthly_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- restartable ingestion -------------------------------------------------
 
 def _unit(name: str) -> str:
-    return name.replace("/", "_")
+    """A file's name as one path segment; different names stay different."""
+    return name.replace("_", "__").replace("/", "_-")
 
 
 def pending_files(spark: SparkSession, trips: DataFrame, target: str) -> list[str]:

@@ -38,7 +38,7 @@ def enrich_licences_job(spark: SparkSession, licences: DataFrame, directory: Dat
     kept = Observation("venues_kept")
     matches.observe(kept, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(f"{out_path}/parquet")
     saved = spark.read.parquet(f"{out_path}/parquet")
-    saved.select(*venue_ops.ENRICHED_COLUMNS).coalesce(1).write.mode("errorifexists").option("header", True).csv(
+    saved.select(*venue_ops.ENRICHED_COLUMNS).write.mode("errorifexists").option("header", True).csv(
         f"{out_path}/csv"
     )
     n = int(kept.get["n"])
@@ -170,29 +170,18 @@ def parse_trip_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     out = work_dir(spark, "parse_trip_lines")
     parsed = parse_lines(read_table(spark, base_dir, "trip_lines"))
     parsed.write.mode("errorifexists").partitionBy("malformed").parquet(out)
-    rows = spark.read.parquet(out)
+    rows = spark.read.schema(parsed.schema).parquet(out)
     return rows.select(*[c for c in parsed.columns if c != "malformed"])
 
 
-def read_trip_line_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/malformed=true")
-
-
-def _street_key(text: F.Column) -> tuple[F.Column, F.Column]:
-    """House number and first street word of an upper-cased, collapsed address."""
-    number = F.regexp_extract(text, r"^(\d+[A-Z]?)\s", 1)
-    word = F.regexp_extract(text, r"^\d+[A-Z]?\s+(\S+)", 1)
-    return number, word
-
-
 def address_matches(licences: DataFrame, directory: DataFrame,
                     aliases: tuple[str, ...] = venue_ops.MATCH_ALIASES) -> DataFrame:
     """Each licence's venue found by its address text rather than its position.
 
     A venue matches a licence when its first address line, upper-cased with
     white space collapsed, begins the licence's lookup address (followed by
-    a space or the end).  Candidates join on house number and first street
-    word, so the comparison is an equi-join plus a prefix test.  Among
+    a space or the end).  Every leading word sequence of the address is
+    looked up among the venues' lines, which is a plain equi-join.  Among
     several hits the restaurant or nightlife venue wins, then the smaller
     id.  The distance between the licence and venue positions is reported
     to show where text and coordinates disagree.
@@ -203,18 +192,14 @@ def address_matches(licences: DataFrame, directory: DataFrame,
     lic = licences.dropDuplicates(["license_s_no"]).select(
         "license_s_no", F.upper(collapse_whitespace("address")).alias("_addr"), "latitude", "longitude"
     )
-    ln, lw = _street_key(F.col("_addr"))
-    lic = lic.withColumn("_num", ln).withColumn("_word", lw).where(F.col("_num") != "")
+    words = F.split("_addr", " ")
+    starts = F.transform(F.sequence(F.lit(1), F.size(words)), lambda n: F.array_join(F.slice(words, 1, n), " "))
+    lic = lic.where(F.col("_addr") != "").withColumn("_line", F.explode(starts))
     ven = directory.where(F.size("address_lines") > 0).select(
         "id", "name", "lat", "lon", venue_ops.has_alias("categories", aliases).alias("_fits"),
         F.upper(collapse_whitespace(F.get(F.col("address_lines"), 0))).alias("_line"),
     )
-    vn, vw = _street_key(F.col("_line"))
-    ven = ven.withColumn("_num", vn).withColumn("_word", vw).where(F.col("_num") != "")
-    pairs = lic.join(ven, ["_num", "_word"]).where(
-        F.startswith(F.col("_addr"), F.col("_line"))
-        & ((F.length("_addr") == F.length("_line")) | (F.substring(F.col("_addr"), F.length("_line") + 1, 1) == " "))
-    )
+    pairs = lic.join(ven.where(F.col("_line") != ""), "_line")
     best = pairs.groupBy("license_s_no").agg(
         F.min_by(F.struct("id", "name", "_line", "latitude", "longitude", "lat", "lon"),
                  F.struct((~F.col("_fits")).alias("k"), F.col("id"))).alias("m")

@@ -59,9 +59,3 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/nightcab/{job}/{run_id or uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Set the RDD checkpoint folder from the shared root when unset."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/nightcab/_rdd")
