@@ -65,6 +65,22 @@ def split_words(column: pa.Array) -> Words:
     return Words(starts, ends, np.array(units), np.append(np.flatnonzero(first), len(starts)), texts)
 
 
+def _parts(column: pa.Array) -> Iterator[Words]:
+    """The words of all texts, a bounded part at a time."""
+    return (split_words(part.column("text")) for part in slices(pa.RecordBatch.from_pydict({"text": column}), "text"))
+
+
+def _joined(parts: Iterator[Words]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Units, sentences and texts of all parts. Half of each hash is enough to tell the words of a training sample apart."""
+    units, sentences, texts, n = [np.zeros((1 + len(_BEGINNINGS), 0), np.uint32)], [], [], 0
+    for words in parts:
+        units.append(words.units.astype(np.uint32))
+        sentences.append(words.sentences[:-1] + n)
+        texts.append(words.texts[:-1] + n)
+        n += words.texts[-1]
+    return np.concatenate(units, axis=1), np.concatenate([*sentences, [n]]).astype(np.int64), np.concatenate([*texts, [n]]).astype(np.int64)
+
+
 class Chains:
     """Forward-backward over many sentences at once: step t handles word t of all that are so long."""
 
@@ -117,14 +133,15 @@ def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
     return np.log(np.diff(np.append(0, np.cumsum(marginals**4))[words.texts]) + 0.01)
 
 
-def label_words(words: Words, toxic_text: np.ndarray) -> np.ndarray:
+def label_words(units: np.ndarray, texts: np.ndarray, toxic_text: np.ndarray) -> np.ndarray:
     """True for words of toxic texts that are, or begin like, words typical of toxic texts."""
-    toxic = np.repeat(toxic_text, np.diff(words.texts))
+    toxic = np.repeat(toxic_text, np.diff(texts))
     labels = np.zeros(len(toxic), bool)
-    own = words.units[0]
+    own = units[0].astype(np.uint64)
     around = mix(np.roll(own, 1)) + mix(np.roll(own, -1) + np.uint64(1))
-    for unit in words.units:
-        _, one_each = np.unique(mix(unit) + around, return_index=True)
+    del own
+    for unit in units:
+        one_each = np.unique(mix(unit.astype(np.uint64)) + around, return_index=True)[1]
         kinds, which = np.unique(unit, return_inverse=True)
         seen = [np.bincount(which[one_each[toxic[one_each] == side]], minlength=len(kinds)) for side in (False, True)]
         ratio = seen[1] / max(1, toxic.sum()) / ((seen[0] + 0.5) / max(1, (~toxic).sum()))
@@ -134,15 +151,15 @@ def label_words(words: Words, toxic_text: np.ndarray) -> np.ndarray:
 
 def fit(column: pa.Array, toxic_text: np.ndarray, rounds: int = 80) -> ToxicTagger:
     """Fits the field to labelled words by gradient ascent, then the score to the labels of the texts."""
-    words = split_words(column)
-    labels = label_words(words, toxic_text)
+    units, sentences, texts = _joined(_parts(column))
+    labels = label_words(units, texts, toxic_text)
     # All sentences with a toxic word, and evenly spread others.
-    lengths = np.diff(words.sentences)
-    hit = np.diff(np.append(0, np.cumsum(labels))[words.sentences]) > 0
+    lengths = np.diff(sentences)
+    hit = np.diff(np.append(0, np.cumsum(labels))[sentences]) > 0
     chosen = np.flatnonzero(hit | (np.arange(len(hit)) % max(1, len(hit) // 30_000) == 0))
-    at = ragged(lengths[chosen], words.sentences[:-1][chosen])
+    at = ragged(lengths[chosen], sentences[:-1][chosen])
     chains = Chains(np.append(0, np.cumsum(lengths[chosen])))
-    features, y = (words.units[:, at] % np.uint64(_BUCKETS)).astype(np.int64), labels[at].astype(float)
+    features, y = (units[:, at] % _BUCKETS).astype(np.int64), labels[at].astype(float)
     follows = np.ones(len(at), bool)
     follows[np.append(0, np.cumsum(lengths[chosen]))[:-1]] = False
     pairs = np.flatnonzero(follows)
@@ -166,7 +183,8 @@ def fit(column: pa.Array, toxic_text: np.ndarray, rounds: int = 80) -> ToxicTagg
         log_moves += 0.1 * step / np.sqrt(move_squares)
         tagger.moves = np.exp(log_moves)
 
-    evidence = _evidence(words, tagger.marginals(words))
+    del units
+    evidence = np.concatenate([np.zeros(0), *(_evidence(words, tagger.marginals(words)) for words in _parts(column))])
     design = np.stack([evidence, np.ones(len(evidence))])
     line = np.array([1.0, 0.0])
     for _ in range(25):  # Newton's method; the penalty keeps the slope finite when the classes part cleanly
