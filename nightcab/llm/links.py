@@ -39,7 +39,7 @@ def crowded(buckets: DataFrame) -> DataFrame:
 
 
 def leader_links(buckets: DataFrame, salt: int) -> DataFrame:
-    """For items that share buckets, one candidate link each: node, leader.
+    """For items that share buckets, one candidate link each: node, leader, and n, the buckets that they share.
 
     Every bucket has one leader, and an item is linked to the leader that it
     meets in most of its buckets, so there are never more links than items.
@@ -49,4 +49,4 @@ def leader_links(buckets: DataFrame, salt: int) -> DataFrame:
     leaders = buckets.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "group", "node")).alias("first"), F.count("*").alias("n"))
     leaders = leaders.filter("n > 1").select("bucket", F.col("first.node").alias("leader"), F.col("first.group").alias("leader_group"))
     met = buckets.join(leaders, "bucket").filter(F.col("group") != F.col("leader_group")).groupBy("node", "leader").agg(F.count("*").alias("n"))
-    return met.groupBy("node").agg(F.max(F.struct("n", "leader")).alias("best")).select("node", F.col("best.leader").alias("leader"))
+    return met.groupBy("node").agg(F.max(F.struct("n", "leader")).alias("best")).select("node", "best.leader", "best.n")

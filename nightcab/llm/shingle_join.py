@@ -103,6 +103,7 @@ def open_groups(nodes: DataFrame) -> DataFrame:
     shared = held.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("token")
     held = tables.stored(held.join(tables.small(tables.stored(shared, "shared_tokens")), "token"), "held_tokens")
     matrix = tables.stored(held.select("token", "group").distinct(), "token_groups")
+    sizes = nodes.groupBy(F.col("group").alias("other")).agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     # With the rarest tokens first, similar documents share one of their first few. Tokens of one group come before all others.
     rarity = matrix.groupBy("token").agg(F.count("*").alias("n_groups"))
     place = F.row_number().over(Window.partitionBy("set_key").orderBy("n_groups", "token"))
@@ -110,8 +111,11 @@ def open_groups(nodes: DataFrame) -> DataFrame:
     size = F.least("n_shingles", F.lit(TOKENS))
     first = F.when(F.col("n_shingles") <= TOKENS, F.floor(F.col("n_shingles") / 4) + 1).otherwise(FIRST_TOKENS)
     asked = ranked.join(nodes.select("set_key", "n_shingles"), "set_key").filter(F.col("place") + size - F.col("n_held") <= first)
-    asked = tables.stored(asked.select("token", "set_key", "group"), "asked_tokens")
-    met = asked.join(asked.select("token", F.col("group").alias("other")).distinct(), "token").filter("group != other")
+    asked = tables.stored(asked.select("token", "set_key", "group", "n_shingles"), "asked_tokens")
+    others = asked.select("token", F.col("group").alias("other")).distinct().join(sizes, "other")
+    # A group whose members are all too short or too long holds no similar document.
+    fits = (100 * F.col("n_shingles") >= SIMILAR_PERCENT * F.col("least")) & (100 * F.col("most") >= SIMILAR_PERCENT * F.col("n_shingles"))
+    met = asked.join(others, "token").filter((F.col("group") != F.col("other")) & fits)
     met = tables.stored(met.select("set_key", "other").distinct(), "met_groups")
     # The union of a group's tokens bounds what a document shares with any member.
     reach = met.join(held.select("set_key", "token"), "set_key").join(matrix.withColumnRenamed("group", "other"), ["token", "other"])
@@ -137,10 +141,13 @@ def link_similar(docs: DataFrame) -> DataFrame:
     links = None
     for salt in range(LEADER_ROUNDS):
         buckets = nodes.select(F.explode(F.slice("hashes", 1, LEADER_TOKENS)).alias("bucket"), F.col("set_key").alias("node"), "group")
-        pairs = leader_links(buckets, salt).select(F.col("node").alias("a"), F.col("leader").alias("b"))
+        # Similar documents share most of these hashes; those that share a passage only are left to the matrix.
+        met = leader_links(buckets, salt).join(nodes.select(F.col("set_key").alias("node"), "n_shingles"), "node")
+        pairs = met.filter(2 * F.col("n") >= F.least("n_shingles", F.lit(LEADER_TOKENS))).select(F.col("node").alias("a"), F.col("leader").alias("b"))
         found = verified(pairs, docs, sets)
         links = links.union(found) if links else found
-        nodes = tables.stored(_grouped(nodes, links), "shingle_groups")
+        nodes = _grouped(nodes, links)
+    nodes = tables.stored(nodes, "shingle_groups")
     links = links.union(verified(open_groups(nodes), docs, sets))
     nodes = tables.stored(_grouped(nodes, links).select("set_key", "group"), "shingle_components")
     labelled = sets.select("doc_id", "n_shingles", "set_key").join(nodes, "set_key", "left")
