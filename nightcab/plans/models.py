@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightcab.functions.grid import DEFAULT_GRID, Grid
-from nightcab.functions.times import NIGHT_HOURS, in_hours, parse_wallclock
+from nightcab.functions.times import NIGHT_HOURS, file_month, in_hours, parse_wallclock
 from nightcab.operators import cells
 from nightcab.operators import models as m
 from nightcab.operators.trips import PICKUP
@@ -48,22 +48,30 @@ def _features(spark: SparkSession, base_dir: str) -> DataFrame:
     return cell_features_of(spark, base_dir)
 
 
-def tip_model_cv_fit(feats: DataFrame, grid: list[float] = REG_GRID, folds: int = 5):
+def tip_model_cv_fit(feats: DataFrame, grid: list[float] = REG_GRID, folds: int = 5, features: list[str] = FEATURES,
+                     label: str = "label", key: str = "grid_id"):
     """Choose the penalty by k-fold CV on the training rows and refit on them all."""
-    train = feats.where(~is_test())
-    scores, per_fold, shift = m.cv_scores(train, FEATURES, "label", fold_of(folds=folds), grid)
+    train = feats.where(~is_test(key))
+    scores, per_fold, shift = m.cv_scores(train, features, label, fold_of(key, folds), grid)
     reg = m.choose(scores)
-    total = m.Moments.zero(len(FEATURES))
+    total = m.Moments.zero(len(features))
     for mom in per_fold.values():
         total = total + mom
     if total.n:
         w, b = m.solve_ridge(total, reg)
-        model = m.to_model(FEATURES, "label", shift, w, b, {"reg_param": reg})
+        model = m.to_model(features, label, shift, w, b, {"reg_param": reg})
     else:
-        model = m.LinearModel(list(FEATURES), [0.0] * len(FEATURES), 0.0, {"reg_param": reg})
+        model = m.LinearModel(list(features), [0.0] * len(features), 0.0, {"reg_param": reg})
     return model, scores, int(total.n)
 
 
+def _model_report(spark: SparkSession, model: m.LinearModel, metrics: dict, n_train: int) -> DataFrame:
+    """A model's terms, penalty, held-out quality and row counts: term and value."""
+    quality = {k: v for k, v in metrics.items() if k != "n"}
+    rows = [*model.terms(), ("reg_param", model.params["reg_param"]), *quality.items(), ("test_rows", metrics["n"]), ("train_rows", n_train)]
+    return spark.createDataFrame([(k, None if v is None else float(v)) for k, v in rows], "term string, value double")
+
+
 def tip_model_cv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-validated ridge tip model: weights, chosen penalty and held-out quality."""
     # One row per cell at most: cached once, read by every fit and metric.
@@ -73,14 +81,10 @@ def tip_model_cv(spark: SparkSession, base_dir: str) -> DataFrame:
         cells.summarize(feats, ["label", *FEATURES]).write.mode("errorifexists").parquet(f"{out}/summary")
         model, _, n_train = tip_model_cv_fit(feats)
         metrics = m.regression_metrics(model.transform(feats.where(is_test())))
-        n_test = metrics.pop("n")
         model.save(spark, f"{out}/model")
     finally:
         feats.unpersist()
-    rows = model.terms() + [("reg_param", model.params["reg_param"])]
-    rows += [(k, v) for k, v in metrics.items()]
-    rows += [("test_rows", float(n_test)), ("train_rows", float(n_train))]
-    return spark.createDataFrame([(k, None if v is None else float(v)) for k, v in rows], "term string, value double")
+    return _model_report(spark, model, metrics, n_train)
 
 
 def tip_model_cv_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -310,12 +314,66 @@ def tip_model_published_split(spark: SparkSession, base_dir: str, seed: int = 11
     return spark.createDataFrame(rows, "term string, value double, published double")
 
 
-def model_input_from_sql(spark: SparkSession, sql: str) -> DataFrame:
-    """Model input from caller-supplied SQL over the catalog, incomplete rows dropped.
+TIP_INPUT_SQL = """
+SELECT grid_id, tip / (pickups + dropoffs) AS tip,
+       total_review_cnts * 1.0 / number_of_restaurants AS avg_review,
+       sum_of_ratings / number_of_restaurants AS avg_ratings
+FROM cell_stats
+"""
+
+
+def model_input_from_sql(spark: SparkSession, base_dir: str, sql: str) -> DataFrame:
+    """The complete rows that the caller's SQL returns.
 
-    Each call runs its own query; nothing is memoized between calls.
+    It can read every table of the folder by its name, and the per-cell night
+    statistics as ``cell_stats``.  The names are views of a session of their own,
+    so they neither hide the caller's views nor outlive the call.
     """
-    return spark.sql(sql).na.drop()
+    stats = save_cell_stats(spark, night_cell_stats(spark, base_dir), f"{work_dir(spark, 'model_input')}/cell_stats", view=None)
+    session = spark.newSession()
+    for name in fs.list_names(spark, base_dir):
+        if name.endswith(".parquet"):
+            read_table(session, base_dir, name.removesuffix(".parquet")).createOrReplaceTempView(name.removesuffix(".parquet"))
+    session.read.schema(stats.schema).parquet(*stats.inputFiles()).createOrReplaceTempView("cell_stats")
+    return session.sql(sql).na.drop()
+
+
+def tip_model_from_sql(spark: SparkSession, base_dir: str, sql: str = TIP_INPUT_SQL, label: str = "tip", key: str = "grid_id",
+                       features: list[str] | None = None) -> DataFrame:
+    """The cross-validated tip model on the rows of the caller's SQL.
+
+    ``key`` is an integer column that decides test rows and folds; ``features``
+    are all other columns unless given.
+    """
+    rows = model_input_from_sql(spark, base_dir, sql)
+    features = sorted(features or [c for c in rows.columns if c not in (label, key)])
+    rows = rows.select(key, *[F.col(c).cast("double").alias(c) for c in [label, *features]]).persist()
+    try:
+        model, _, n_train = tip_model_cv_fit(rows, features=features, label=label, key=key)
+        metrics = m.regression_metrics(model.transform(rows.where(is_test(key))).withColumnRenamed(label, "label"))
+    finally:
+        rows.unpersist()
+    return _model_report(spark, model, metrics, n_train)
+
+
+def score_rows(spark: SparkSession, model_path: str, rows: DataFrame) -> DataFrame:
+    """``rows`` with the prediction of a saved model, and the residual; nothing is fitted."""
+    return m.LinearModel.load(spark, model_path).transform(rows).withColumn("residual", F.col("label") - F.col("prediction"))
+
+
+def score_new_cells(spark: SparkSession, base_dir: str, fitted_months: tuple[int, int] = (1, 6), new_months: tuple[int, int] = (7, 12)) -> DataFrame:
+    """How the tip model of the first months fits the cells of later ones (first and last month of each)."""
+    trips, points = read_table(spark, base_dir, "taxi_trips"), read_table(spark, base_dir, "venue_points")
+    month = F.substring(file_month("source_file"), 6, 2).cast("int")
+    fitted, new = (cells.cell_features(build_cell_stats(trips.where(month.between(*months)), points)) for months in (fitted_months, new_months))
+    fitted = fitted.persist()
+    try:
+        model, _, _ = tip_model_cv_fit(fitted)
+    finally:
+        fitted.unpersist()
+    path = f"{work_dir(spark, 'score_new_cells')}/model"
+    model.save(spark, path)
+    return score_rows(spark, path, new).select("grid_id", "label", "prediction", "residual")
 
 
 def cell_tip_residuals(spark: SparkSession, base_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:

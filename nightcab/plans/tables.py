@@ -7,6 +7,7 @@ what it wrote, read back from storage.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from nightcab.functions.times import EVENING_HOURS, file_month, parse_wallclock
 from nightcab.operators import colours, trips as trip_ops
 from nightcab.session import work_dir
 from nightcab.sources import catalog, fs, tables_io
-from nightcab.sources.tables import read_table, table_path
+from nightcab.sources.tables import read_licences, read_monthly_extracts, read_table, table_path
 
 
 def _trips(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,12 +138,41 @@ def ingest_monthly(yellow: DataFrame, green: DataFrame, out_path: str) -> None:
     both.write.mode("errorifexists").partitionBy("colour", "file_month").parquet(out_path)
 
 
+def _ingested(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    return spark.read.schema(columns).parquet(path).select(*INGEST_COLUMNS)
+
+
 def ingest_monthly_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     out = work_dir(spark, "ingest_monthly_trips")
-    ingest_monthly(_trips(spark, base_dir), read_table(spark, base_dir, "green_trips"), out)
-    return spark.read.parquet(out).select(
-        F.col("colour").cast("string"), F.col("file_month").cast("string"), *INGEST_COLUMNS[2:]
-    )
+    yellow, green = _trips(spark, base_dir), read_table(spark, base_dir, "green_trips")
+    ingest_monthly(yellow, green, out)
+    return _ingested(spark, out, colours.unify(yellow, green).select(*INGEST_COLUMNS).schema)
+
+
+def load_trip_csv_folder(spark: SparkSession, folder: str, year: int = 2015, months: Iterable[int] = range(1, 13),
+                         cab_colours: Iterable[str] = ("yellow", "green")) -> DataFrame:
+    """The trip table from raw files ``<colour>_tripdata_<yyyy>-<MM>.csv``.
+
+    Months without a file add nothing.  Every header is checked before anything
+    is written, so a file that lacks a column stops the job with no table.
+    """
+    present = set(fs.list_names(spark, folder))
+    trips = {"yellow": spark.createDataFrame([], schemas.TRIP_SCHEMA), "green": spark.createDataFrame([], schemas.GREEN_SCHEMA)}
+    for colour in cab_colours:
+        for name in (f"{colour}_tripdata_{year}-{month:02d}.csv" for month in months):
+            if name in present:
+                read = read_monthly_extracts(spark, f"{folder}/{name}", colour).withColumn("source_file", F.lit(name))
+                trips[colour] = trips[colour].unionByName(read)
+    out = work_dir(spark, "load_trip_csv_folder")
+    ingest_monthly(trips["yellow"], trips["green"], out)
+    return _ingested(spark, out, colours.unify(trips["yellow"], trips["green"]).select(*INGEST_COLUMNS).schema)
+
+
+def load_licence_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The licence table from its CSV export."""
+    out = f"{work_dir(spark, 'load_licence_csv')}/licences"
+    read_licences(spark, path, fmt="csv").write.mode("errorifexists").parquet(out)
+    return read_licences(spark, out)
 
 
 # --- dedup and validation --------------------------------------------------

@@ -7,6 +7,7 @@ CSV extracts keep the header handling and quoting of the files they model.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightcab import schemas
@@ -49,8 +50,6 @@ def read_trips(spark: SparkSession, path: str, fmt: str = "parquet", mode: str =
         .option("mode", mode)
         .csv(path)
     )
-    from pyspark.sql import functions as F
-
     return df.withColumn("source_file", F.col("_metadata.file_name"))
 
 
@@ -61,32 +60,43 @@ def read_venue_points(spark: SparkSession, path: str, fmt: str = "parquet", head
     return spark.read.schema(schemas.VENUE_POINT_SCHEMA).option("header", header).csv(path)
 
 
-def read_licences(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The 22-column licence export; CSV fields bind by position with standard quoting."""
-    if fmt == "parquet":
-        return spark.read.schema(schemas.LICENCE_SCHEMA).parquet(path)
-    return (
-        spark.read.schema(schemas.LICENCE_SCHEMA)
-        .option("header", True)
+def read_headed_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+    """CSV text typed by ``schema``, its fields bound by the names in the header in any case and order.
+
+    Empty fields, and numbers that can't be read, are null; other text stays as
+    written.  A missing column is an error, and so are files under ``path``
+    whose headers differ.
+    """
+    raw = (
+        spark.read.option("header", True)
+        .option("enforceSchema", False)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .csv(path)
     )
+    held = {name.strip().lower(): name for name in raw.columns}
+    missing = [f.name for f in schema.fields if f.name.lower() not in held]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
 
+    def typed(field):
+        text = F.col("`" + held[field.name.lower()].replace("`", "``") + "`")
+        return F.nullif(text, F.lit("")).try_cast(field.dataType).alias(field.name)
 
-def read_monthly_extracts(spark: SparkSession, path: str, colour: str = "yellow") -> DataFrame:
-    """Monthly CSV extracts of one cab colour as one table.
+    return raw.select(*[typed(f) for f in schema.fields], F.col("_metadata.file_name").alias("source_file"))
 
-    Each file's own header line is skipped; ``source_file`` is the name of
-    the file a row came from, so colour and month can be derived from it.
-    Layouts are bound by name through the colour's declared schema.
-    """
-    from pyspark.sql import functions as F
 
-    schema = schemas.TRIP_LINE_SCHEMA if colour == "yellow" else StructType(schemas.GREEN_SCHEMA.fields[:-1])
-    df = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+def read_licences(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The 22-column licence export; quoted CSV fields may hold commas, quotes and line breaks."""
+    if fmt == "parquet":
+        return spark.read.schema(schemas.LICENCE_SCHEMA).parquet(path)
+    return read_headed_csv(spark, path, schemas.LICENCE_SCHEMA, multi_line=True).drop("source_file")
+
+
+def read_monthly_extracts(spark: SparkSession, path: str, colour: str = "yellow") -> DataFrame:
+    """Monthly CSV extracts of one cab colour; ``source_file`` is the name of the file a row came from."""
+    return read_headed_csv(spark, path, schemas.TRIP_LINE_SCHEMA if colour == "yellow" else StructType(schemas.GREEN_SCHEMA.fields[:-1]))
 
 
 def read_venue_export_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -108,8 +118,6 @@ def read_labelled(spark: SparkSession, path: str, label: int = 0, features: tupl
 
     Fields that are missing or not numbers become null.
     """
-    from pyspark.sql import functions as F
-
     tokens = F.split(F.translate(F.col("value"), "()", ""), sep, -1)
 
     def field(i: int):

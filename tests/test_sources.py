@@ -1,8 +1,10 @@
 """CSV readers and round trips through the sinks."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from nightcab.plans import cell_stats, models
+from nightcab.operators.models import LinearModel
+from nightcab.plans import cell_stats, models, tables
 from nightcab.schemas import TRIP_COLUMNS
 from nightcab.session import work_dir
 from nightcab.sources.tables import (
@@ -60,7 +62,59 @@ def test_labelled_rows_from_tuple_text(spark):
 
 def test_model_input_from_sql_runs_each_query(spark):
     base = sf_dir("sf0.001")
-    cell_stats.night_cell_stats(spark, base)
-    a = models.model_input_from_sql(spark, "SELECT grid_id, pickups FROM cell_stats")
-    b = models.model_input_from_sql(spark, "SELECT grid_id, dropoffs FROM cell_stats")
-    assert a.columns != b.columns
+    a = models.model_input_from_sql(spark, base, "SELECT grid_id, pickups FROM cell_stats")
+    b = models.model_input_from_sql(spark, base, "SELECT count(*) AS n FROM licences")
+    assert a.columns == ["grid_id", "pickups"] and a.count() > 0
+    assert b.first().n == read_table(spark, base, "licences").count()
+    assert not spark.catalog.tableExists("licences")
+
+
+def test_tip_model_takes_other_labels_and_features(spark):
+    # Made up for the test: the label is an exact line in one of the two features.
+    sql = "SELECT id, 3 * id + 5 AS cost, id AS size, id % 7 AS noise FROM range(400)"
+    terms = {r.term: r.value for r in models.tip_model_from_sql(spark, sf_dir("sf0.001"), sql, label="cost", key="id").collect()}
+    assert abs(terms["size"] - 3) < 0.01 and abs(terms["noise"]) < 0.5
+    assert terms["test_rows"] == 40 and terms["train_rows"] == 360
+    one = {r.term for r in models.tip_model_from_sql(spark, sf_dir("sf0.001"), sql, label="cost", key="id", features=["size"]).collect()}
+    assert "size" in one and "noise" not in one
+
+
+def test_saved_model_scores_new_rows(spark):
+    path = f"{work_dir(spark, 'test_saved_model')}/model"
+    LinearModel(["a", "b"], [2.0, -1.0], 0.5).save(spark, path)
+    rows = spark.createDataFrame([(1.0, 3.0, 4.0), (2.0, 0.0, 0.0)], "b double, a double, label double")
+    assert [(r.prediction, r.residual) for r in models.score_rows(spark, path, rows).collect()] == [(5.5, -1.5), (-1.5, 1.5)]
+    assert models.score_new_cells(spark, sf_dir("odd")).filter("abs(label - prediction - residual) > 1e-9").count() == 0
+
+
+def _write_trips(trips, path):
+    trips.coalesce(1).write.option("header", True).csv(path)
+
+
+def test_trip_folder_binds_columns_by_name(spark):
+    trips = read_table(spark, sf_dir("sf0.001"), "taxi_trips").drop("source_file").limit(50).persist()
+    folder = work_dir(spark, "test_trip_folder")
+    _write_trips(trips, f"{folder}/yellow_tripdata_2015-01.csv")
+    _write_trips(trips.select(*[F.col(c).alias(c.upper()) for c in reversed(trips.columns)]), f"{folder}/yellow_tripdata_2015-02.csv")
+    _write_trips(trips, f"{folder}/yellow_tripdata_2014-01.csv")
+    loaded = tables.load_trip_csv_folder(spark, folder)
+    first, second = (loaded.filter(F.col("file_month") == month).drop("file_month") for month in ("2015-01", "2015-02"))
+    assert loaded.count() == 100
+    same_rows(spark_rows(first), spark_rows(second))
+    assert tables.load_trip_csv_folder(spark, folder, months=[2, 3], cab_colours=["yellow"]).count() == 50
+    assert tables.load_trip_csv_folder(spark, folder, year=2013).count() == 0
+    _write_trips(trips.drop("fare_amount"), f"{folder}/yellow_tripdata_2015-03.csv")
+    with pytest.raises(ValueError, match="fare_amount"):
+        tables.load_trip_csv_folder(spark, folder)
+
+
+def test_licence_csv_keeps_quoted_fields_whole(spark):
+    # Made up for the test: a name with a comma, quotes and a line break.
+    name = ' A "B", C\r\nD\t'
+    row = read_table(spark, sf_dir("sf0.001"), "licences").limit(2).withColumn("dba", F.lit(name)).withColumn("city", F.lit(""))
+    path = f"{work_dir(spark, 'test_licence_csv')}/licences.csv"
+    row.select(*reversed(row.columns)).write.options(
+        header=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    loaded = tables.load_licence_csv(spark, path)
+    assert [(r.dba, r.city) for r in loaded.collect()] == [(name, None)] * 2
+    same_rows(spark_rows(loaded.drop("city", "dba")), spark_rows(row.drop("city", "dba")))
