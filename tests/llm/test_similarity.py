@@ -53,6 +53,31 @@ def test_one_of_similar_lines_stays(make_docs):
                    7: ("Another sentence that no other document has at all.", 1)}
 
 
+def _edit_similarity(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return 1 - row[-1] / max(len(a), len(b))
+
+
+@pytest.mark.parametrize("n_words", [10, 20, 50])
+def test_similar_lines_are_found_at_every_length(make_docs, n_words):
+    rng = random.Random(n_words)
+    rows, similar = [], set()
+    for i in range(0, 400, 2):
+        line = _words(rng, n_words)
+        other = list(line)
+        for at in rng.sample(range(n_words), rng.randint(1, n_words // 4)):
+            other[at] = _words(rng, 1)[0]
+        rows += [(i, " ".join(line)), (i + 1, " ".join(other))]
+        if _edit_similarity(rows[-2][1], rows[-1][1]) >= 0.75:
+            similar.add(i + 1)
+    left = {r.doc_id for r in fuzzy_lines.drop_repeated_lines(make_docs(rows)).collect()}
+    assert len(similar) > 150 and left == set(range(400)) - similar
+
+
 @pytest.fixture(scope="module")
 def toxic_table(make_docs, spark):
     # Made-up words stand for insults.
