@@ -78,6 +78,19 @@ def test_similar_lines_are_found_at_every_length(make_docs, n_words):
     assert len(similar) > 150 and left == set(range(400)) - similar
 
 
+def test_one_line_stays_of_each_chain(make_docs):
+    rng = random.Random(5)
+    rows = []
+    for _ in range(20):
+        line = _words(rng, 20)
+        # Each line has three words of its own, so that only neighbours in the chain are similar.
+        for step in range(6):
+            line[3 * step : 3 * step + 3] = _words(rng, 3)
+            rows.append((len(rows), " ".join(line)))
+    left = {r.doc_id for r in fuzzy_lines.drop_repeated_lines(make_docs(rows)).collect()}
+    assert left == set(range(0, 120, 6))
+
+
 @pytest.fixture(scope="module")
 def toxic_table(make_docs, spark):
     # Made-up words stand for insults.
