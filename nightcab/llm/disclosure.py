@@ -30,6 +30,7 @@ KINDS = {
     "phone": ("+", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(9, 15)),
 }
 TERM = "term"
+SPANS = "array<struct<start:int,end:int,kind:string,disclosure:double>>"
 WORD = r"[\p{L}][\p{L}\p{M}'’-]*+"
 #: Words within so many characters of an entity, in its line, are near it.
 NEAR_CHARS = 80
@@ -86,6 +87,34 @@ def _near(text: Column, entity: Column, at: Column) -> Column:
     return F.concat(words(line, entity["start"] - F.length(line)), words(F.regexp_extract(after, r"\A[^\n]*", 0), entity["end"]))
 
 
+def _without_entities(text: Column) -> Column:
+    """``text`` with a space for every character of an entity, so that all others keep their place."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+
+    def step(done: Column, entity: Column) -> Column:
+        begin, end = F.greatest(done["at"], entity["start"]), F.greatest(done["at"], entity["end"])
+        part = F.concat(F.substring(text, done["at"] + 1, begin - done["at"]), F.repeat(F.lit(" "), end - begin))
+        return F.struct(end.alias("at"), F.concat(done["out"], F.array(part)).alias("out"))
+
+    return F.aggregate("entities", start, step, lambda done: F.concat(F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text))))
+
+
+def _occurrences(text: Column, revealing: Column) -> Column:
+    """Start, end, kind and disclosure wherever a word of ``revealing``, a map of words to disclosures, stands in the text."""
+    found, between = F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.split(text, WORD)
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("out"))
+
+    def step(done: Column, pair: Column) -> Column:
+        begin = done["at"] + F.length(pair["gap"])
+        end = begin + F.length(pair["match"])
+        disclosure = F.try_element_at(revealing, F.lower(pair["match"]))
+        span = F.struct(begin.alias("start"), end.alias("end"), F.lit(TERM).alias("kind"), disclosure.alias("disclosure"))
+        return F.struct(end.alias("at"), F.when(disclosure.isNull(), done["out"]).otherwise(F.concat(done["out"], F.array(span))).alias("out"))
+
+    pairs = F.slice(F.arrays_zip(between.alias("gap"), found.alias("match")), F.lit(1), F.size(found))
+    return F.aggregate(pairs, start, step, lambda done: done["out"])
+
+
 def revealing_terms(docs: DataFrame, places: DataFrame) -> DataFrame:
     """entity, term and ``disclosure`` for the words that reveal an entity near them.
 
@@ -121,12 +150,12 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     near = near.select("row", "entity", F.inline(beside))
     near = tables.stored(near, "disclosure_places")
     revealing = tables.small(tables.stored(revealing_terms(found, near), "disclosure_scores"))
-    spans = near.join(revealing, ["entity", "term"]).groupBy("row", "start", "length").agg(F.max("disclosure").alias("disclosure"))
-    span = F.struct("start", (F.col("start") + F.col("length")).alias("end"), F.lit(TERM).alias("kind"), "disclosure")
-    terms = spans.groupBy(F.col("row").alias("_row")).agg(F.array_sort(F.collect_list(span)).alias("terms"))
-    terms = tables.small(tables.stored(terms, "disclosure_spans"))
-    none = F.array().cast("array<struct<start:int,end:int,kind:string,disclosure:double>>")
-    return found.join(terms, "_row", "left").withColumn("terms", F.coalesce("terms", none)).drop("_row")
+    # A revealing word goes wherever it stands in a document that holds the entity.
+    held = near.select("row", "entity").distinct().join(revealing, "entity").groupBy("row", "term").agg(F.max("disclosure").alias("disclosure"))
+    held = held.groupBy(F.col("row").alias("_row")).agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("_revealing"))
+    held = tables.small(tables.stored(held, "disclosure_terms_held"))
+    terms = F.when(F.col("_revealing").isNotNull(), _occurrences(_without_entities(F.col("text")), F.col("_revealing")))
+    return found.join(held, "_row", "left").withColumn("terms", F.coalesce(terms, F.array().cast(SPANS))).drop("_row", "_revealing")
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
