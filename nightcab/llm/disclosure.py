@@ -34,8 +34,8 @@ SPANS = "array<struct<start:int,end:int,kind:string,disclosure:double>>"
 WORD = r"[\p{L}][\p{L}\p{M}'’-]*+"
 #: Words within so many characters of an entity, in its line, are near it.
 NEAR_CHARS = 80
-#: A word near an entity must have had so many different neighbours before it is judged; copies of one text don't count.
-MIN_SURROUNDINGS = 3
+#: A word must stand near an entity in so many different texts before it is judged; copies of one text count once.
+MIN_TEXTS = 3
 GENERALISE_AT = 0.5
 REMOVE_AT = 0.8
 
@@ -73,18 +73,14 @@ def find_entities(docs: DataFrame) -> DataFrame:
 
 
 def _near(text: Column, entity: Column, at: Column) -> Column:
-    """Words near an entity and outside the entities beside it: their start in the text, length and lower-case form."""
+    """The different words near an entity and outside the entities beside it, in lower case."""
     previous, following = F.get("entities", at - 1)["end"], F.get("entities", at + 1)["start"]
     from_here = F.greatest(entity["start"] - NEAR_CHARS, previous, F.lit(0))
     to_here = F.least(entity["end"] + NEAR_CHARS, following)
     before = F.substring(text, from_here + 1, F.greatest(entity["start"] - from_here, F.lit(0)))
     after = F.substring(text, entity["end"] + 1, F.greatest(to_here - entity["end"], F.lit(0)))
-    line = F.regexp_extract(before, r"[^\n]*\z", 0)
-
-    def words(part: Column, shift: Column) -> Column:
-        return F.transform(_matches(part, WORD), lambda w: F.struct((w["start"] + shift).alias("start"), F.length(w["text"]).alias("length"), F.lower(w["text"]).alias("term")))
-
-    return F.concat(words(line, entity["start"] - F.length(line)), words(F.regexp_extract(after, r"\A[^\n]*", 0), entity["end"]))
+    parts = F.regexp_extract(before, r"[^\n]*\z", 0), F.regexp_extract(after, r"\A[^\n]*", 0)
+    return F.array_distinct(F.concat(*(F.regexp_extract_all(F.lower(part), F.lit(WORD), F.lit(0)) for part in parts)))
 
 
 def _without_entities(text: Column) -> Column:
@@ -118,10 +114,10 @@ def _occurrences(text: Column, revealing: Column) -> Column:
 def revealing_terms(docs: DataFrame, places: DataFrame) -> DataFrame:
     """entity, term and ``disclosure`` for the words that reveal an entity near them.
 
-    ``places`` has row, entity, surroundings and term for each word near an entity.
+    ``places`` has row, text_key, entity and term for each word near an entity, with a null term if there is none.
     """
-    by_place = places.groupBy("entity", "term", "surroundings").agg(F.countDistinct("row").alias("n"))
-    together = by_place.groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count("*").alias("kinds")).filter(F.col("kinds") >= MIN_SURROUNDINGS)
+    together = places.filter("term IS NOT NULL").groupBy("entity", "term", "text_key").agg(F.count("*").alias("n"))
+    together = together.groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count("*").alias("texts")).filter(F.col("texts") >= MIN_TEXTS)
     together = tables.stored(together, "disclosure_pairs")
     with_entity = places.groupBy("entity").agg(F.countDistinct("row").alias("n_entity"))
     terms = tables.small(tables.stored(together.select("term").distinct(), "disclosure_terms"))
@@ -144,10 +140,8 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     found = tables.stored(found, "disclosure_entities")  # also fixes the row numbers
     near = F.transform("entities", lambda e, at: F.struct(
         F.xxhash64(e["kind"], F.lower(e["text"])).alias("entity"), _near(F.col("text"), e, at).alias("words")))
-    near = found.select(F.col("_row").alias("row"), F.inline(near))
-    beside = F.transform("words", lambda w, at: F.struct(
-        w["start"], w["length"], w["term"], F.xxhash64(F.get("words", at - 1)["term"], F.get("words", at + 1)["term"]).alias("surroundings")))
-    near = near.select("row", "entity", F.inline(beside))
+    near = found.select(F.col("_row").alias("row"), F.xxhash64("text").alias("text_key"), F.inline(near))
+    near = near.select("row", "text_key", "entity", F.explode_outer("words").alias("term")).distinct()
     near = tables.stored(near, "disclosure_places")
     revealing = tables.small(tables.stored(revealing_terms(found, near), "disclosure_scores"))
     # A revealing word goes wherever it stands in a document that holds the entity.

@@ -84,11 +84,11 @@ def test_revealing_words_go_with_the_entity(make_docs):
 
 def test_revealing_words_go_everywhere_in_the_document(make_docs):
     # A made-up name in a fixed contact line, and once more far from the made-up address.
-    rows = [(i, f"Zorblat wrote page {i}.\n{('Contact', 'Ask', 'Write to', 'See')[i % 4]} Zorblat at z@site.example") for i in range(8)]
+    rows = [(i, f"Zorblat wrote page {i}.\nContact Zorblat at z@site.example") for i in range(8)]
     rows += [(i, f"Others wrote page {i}.\nContact us at noon") for i in range(8, 60)]
     docs = make_docs(rows)
     got = {r.doc_id: r.text for r in disclosure.sanitise(docs).collect()}
-    assert all("Zorblat" not in got[i] and "[EMAIL]" in got[i] for i in range(8))
+    assert all(got[i] == f" wrote page {i}.\nContact  at [EMAIL]" for i in range(8))
     assert all(got[i] == text for i, text in rows[8:])
 
 
