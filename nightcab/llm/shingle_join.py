@@ -34,7 +34,7 @@ from nightcab.llm.text_arrays import mix, ragged, run_hashes, slices, word_hashe
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 TOKENS = 64
-#: So many of a document's tokens, the rarest first, lead to all similar ones; of short documents a quarter and one more do.
+#: So many of a document's tokens, the rarest first, lead to all similar ones; a quarter and one more do if no similar document has more shingles than tokens.
 FIRST_TOKENS = 40
 #: The least share of their tokens that similar documents have in common.
 LEAST_SHARE = 0.4
@@ -152,7 +152,8 @@ def open_groups(nodes: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("set_key").orderBy("n_groups", "token"))
     ranked = held.join(rarity, "token").withColumns({"place": place, "n_held": F.count("*").over(Window.partitionBy("set_key"))})
     size = F.least("n_shingles", F.lit(TOKENS))
-    first = F.when(F.col("n_shingles") <= TOKENS, F.floor(F.col("n_shingles") / 4) + 1).otherwise(FIRST_TOKENS)
+    # The quarter is enough only if all shingles of every similar document are tokens.
+    first = F.when(100 * F.col("n_shingles") <= SIMILAR_PERCENT * TOKENS, F.floor(F.col("n_shingles") / 4) + 1).otherwise(FIRST_TOKENS)
     asked = ranked.join(nodes.select("set_key", "n_shingles"), "set_key").filter(F.col("place") + size - F.col("n_held") <= first)
     asked = tables.stored(asked.select("token", "set_key", "group", "n_held", size.alias("size")), "asked_tokens")
     documents = held.groupBy("set_key").agg(*_bitmap("own"))

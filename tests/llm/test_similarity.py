@@ -44,6 +44,18 @@ def test_components_equal_brute_force(make_docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), top(i)) for i, s in sets.items()}
 
 
+def test_short_documents_meet_longer_ones(spark):
+    rng = random.Random(3)
+    nodes, pairs = [], set()
+    for i in range(0, 120, 2):
+        # The shorter set lies inside the longer one, of which only the lowest hashes are kept.
+        longer = [rng.getrandbits(62) for _ in range(85)]
+        nodes += [(i, 64, sorted(rng.sample(longer, 64)), i), (i + 1, 85, sorted(longer)[: shingle_join.TOKENS], i + 1)]
+        pairs.add((i, i + 1))
+    found = shingle_join.open_groups(spark.createDataFrame(nodes, "set_key long, n_shingles long, hashes array<long>, group long"))
+    assert {(r.a, r.b) for r in found.collect()} == pairs
+
+
 def test_one_of_similar_lines_stays(make_docs):
     line = "This passage about nothing in particular stands in many documents of the table."
     rows = [(2, f"Own words of the second document here.\n{line}"), (1, f"{line}\nShort."), (3, line.upper()), (4, "Short.\n\nShort."), (5, None), (6, ""),
