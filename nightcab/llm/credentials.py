@@ -86,7 +86,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and spans of the secrets in every document."""
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     found = find_secrets(tables.read(spark, folder, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     known = spans.listed(F.filter("secrets", lambda s: s["kind"] != LINKED))
-    return found.select("doc_id", *counts, F.sha2(known, 256).alias("base_sha256"), spans.listed(F.col("secrets")).alias("spans"))
+    return found.select("doc_id", *map(count, KINDS), F.sha2(known, 256).alias("base_sha256"), spans.listed(F.col("secrets")).alias("spans"))

@@ -1,11 +1,12 @@
 """Secrets against Python's regular expressions. All credentials here are made up for the test."""
 
+import hashlib
 import random
 import re
 
 from pyspark.sql import functions as F
 
-from nightcab.llm.credentials import find_secrets
+from nightcab.llm.credentials import document_secrets, find_secrets
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 
@@ -53,3 +54,13 @@ def test_repeated_rows_and_empty_table(make_docs):
     df = make_docs([(1, "token=abcdefghijklmnop")] * 3 + [(None, "x")])
     assert find_secrets(df).groupBy("doc_id").count().orderBy(F.desc("count")).first()["count"] == 3
     assert find_secrets(make_docs([])).count() == 0
+
+
+def test_counts_and_hash_of_known_secrets(make_docs, tmp_path):
+    text = f"https://made-up.test user: anna pwd: winter24 token=abcdefghijklmnop AKIA{'Q' * 16}"
+    make_docs([(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    row, empty = document_secrets(make_docs([]).sparkSession, str(tmp_path)).orderBy("doc_id").collect()
+    known_spans = "assign:46:68,access:69:89"
+    assert (row.n_assign, row.n_access, row.n_hex, row.spans) == (1, 1, 0, "linked:32:45," + known_spans)
+    assert row.base_sha256 == hashlib.sha256(known_spans.encode()).hexdigest()
+    assert (empty.n_assign, empty.spans, empty.base_sha256) == (0, "", hashlib.sha256(b"").hexdigest())
