@@ -24,7 +24,7 @@ from nightcab.llm import tables
 from nightcab.llm.text_arrays import flat_bytes, mix, ragged, run_hashes, runs, slices
 
 #: The model is fitted on at most so many labelled documents, none longer than this.
-TRAINING_DOCUMENTS = 8_000
+TRAINING_DOCUMENTS = 4_000
 TRAINING_CHARS = 20_000
 REJECT_SCORE = 0.7
 
@@ -195,16 +195,23 @@ def fit(column: pa.Array, toxic_text: np.ndarray, rounds: int = 80) -> ToxicTagg
     return tagger
 
 
-def train_tagger(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> ToxicTagger:
-    """Fits a tagger on documents with ``doc_id``, ``text`` and ``toxic`` (0 or 1).
+def train_tagger(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> ToxicTagger:
+    """Fits a tagger on documents with ``doc_id`` and ``text``, labelled by ``doc_id`` and ``toxic`` (0 or 1).
 
-    Takes at most ``most`` of them, chosen by a hash of doc_id, and none longer than TRAINING_CHARS.
+    A hash of doc_id chooses at most ``most`` labelled ids; only their texts are
+    fetched, and those longer than TRAINING_CHARS are left out.  Of repeated
+    doc_ids the smallest text and the highest label count.
     """
-    usable = labelled.filter((F.length("text") <= TRAINING_CHARS) & F.col("toxic").isNotNull())
-    usable = usable.select(F.xxhash64("doc_id").alias("at"), F.col("text").cast("string"), F.col("toxic").cast("int"))
-    sample = usable.orderBy("at", "text").limit(most).toArrow()
-    texts = pa.chunked_array(sample.column("text")).combine_chunks() if sample.num_rows else pa.array([], pa.string())
-    return fit(texts, sample.column("toxic").to_numpy() > 0)
+    usable = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int"))
+    # A share of all hashes that holds somewhat more than enough ids, so that few rows are sorted however many are labelled.
+    share = min(1.0, 1.5 * most / max(1, usable.count()))
+    usable = usable.withColumn("at", F.xxhash64("doc_id")).filter(F.abs(F.col("at") / 2.0**63) <= share)
+    chosen = usable.groupBy("at", "doc_id").agg(F.max("toxic").alias("toxic")).orderBy("at", "doc_id").limit(most)
+    texts = docs.filter(F.length("text") <= TRAINING_CHARS).select("doc_id", F.col("text").cast("string"))
+    texts = texts.join(F.broadcast(chosen), "doc_id").groupBy("at", "doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
+    sample = texts.drop("doc_id").toArrow().sort_by([("at", "ascending"), ("text", "ascending")])
+    column = pa.chunked_array(sample.column("text")).combine_chunks() if sample.num_rows else pa.array([], pa.string())
+    return fit(column, sample.column("toxic").to_numpy() > 0)
 
 
 def score_texts(docs: DataFrame, tagger: ToxicTagger) -> DataFrame:
@@ -242,8 +249,7 @@ def held_out(doc_id: Column) -> Column:
 
 def tagger_for(docs: DataFrame, labels: DataFrame) -> ToxicTagger:
     """A tagger fitted on the labelled documents that are not held out."""
-    training = labels.filter(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return train_tagger(docs.select("doc_id", "text").join(training, "doc_id"))
+    return train_tagger(docs, labels.filter(~held_out(F.col("doc_id"))))
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
