@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightcab.functions.text import categories_text, category_names, collapse_whitespace
-from nightcab.operators.spatial import radius_pairs
+from nightcab.operators.spatial import nearest_sites, radius_pairs
 from nightcab.schemas import VENUE_EXPORT_FIELDS, VENUE_EXPORT_HEADER
 
 # Category aliases a licence may be matched to: the two parent categories of
@@ -27,25 +27,22 @@ def licence_venue_pairs(licences: DataFrame, directory: DataFrame, radius_m: flo
     return pairs.select("license_s_no", "id", "distance_m")
 
 
+def match_candidates(directory: DataFrame, aliases: tuple[str, ...] = MATCH_ALIASES) -> DataFrame:
+    """Venues with a position and a matching category alias."""
+    return directory.where(has_alias("categories", aliases) & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+
+
 def match_licences(licences: DataFrame, directory: DataFrame, radius_m: float = 20.0,
                    aliases: tuple[str, ...] = MATCH_ALIASES) -> DataFrame:
-    """Each licence's nearest candidate venue within the radius (ties to the smaller id).
+    """Each licence with ``id``, its nearest candidate venue within the radius (ties to the smaller id), and distance_m.
 
-    Candidates are venues with a matching category alias.  Licences without
-    a candidate in range drop out.  Repeated licence rows are identical, so
-    the match is made once per serial.
+    Licences without a candidate in range drop out.  Rows that repeat a serial
+    are copies and count once, and licences at one position are matched once.
     """
-    cands = directory.where(has_alias("categories", aliases))
-    lic = licences.dropDuplicates(["license_s_no"])
-    pairs = radius_pairs(
-        lic.select("license_s_no", F.col("latitude").alias("_llat"), F.col("longitude").alias("_llon")),
-        cands.select("id", F.col("lat").alias("_vlat"), F.col("lon").alias("_vlon")),
-        radius_m, "_llat", "_llon", "_vlat", "_vlon", salt=8,
-    )
-    best = pairs.groupBy("license_s_no").agg(
-        F.min_by(F.struct("id", "distance_m"), F.struct("distance_m", "id")).alias("m")
-    ).select("license_s_no", "m.id", "m.distance_m")
-    return best
+    lic = licences.dropDuplicates(["license_s_no"]).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    sites = match_candidates(directory, aliases).select("id", "lat", "lon")
+    spots = nearest_sites(lic.select("latitude", "longitude").distinct(), sites, radius_m, "latitude", "longitude", "lat", "lon")
+    return lic.join(spots.where(F.col("id").isNotNull()), ["latitude", "longitude"])
 
 
 def enrich_licences(licences: DataFrame, directory: DataFrame, radius_m: float = 20.0,
@@ -57,12 +54,9 @@ def enrich_licences(licences: DataFrame, directory: DataFrame, radius_m: float =
     its smallest licence serial.  The result carries the winning licence's
     serial and type beside the venue record.
     """
-    best = match_licences(licences, directory, radius_m, aliases)
-    lic = licences.dropDuplicates(["license_s_no"]).select(
-        "license_s_no", "license_type_name", "address", "latitude", "longitude"
-    )
+    lic = licences.select("license_s_no", "license_type_name", "address", "latitude", "longitude")
     ven = directory.select("id", "name", "rating", "review_count", "categories", "address_lines")
-    matched = best.join(lic, "license_s_no").join(ven, "id").where(F.size("address_lines") > 0)
+    matched = match_licences(lic, directory, radius_m, aliases).join(ven, "id").where(F.size("address_lines") > 0)
     record = F.struct(
         "license_s_no", "license_type_name", "name", "rating", "review_count", "categories", "address_lines",
         "address", "latitude", "longitude",

@@ -350,7 +350,8 @@ def tip_model_from_sql(spark: SparkSession, base_dir: str, sql: str = TIP_INPUT_
     rows = rows.select(key, *[F.col(c).cast("double").alias(c) for c in [label, *features]]).persist()
     try:
         model, _, n_train = tip_model_cv_fit(rows, features=features, label=label, key=key)
-        metrics = m.regression_metrics(model.transform(rows.where(is_test(key))).withColumnRenamed(label, "label"))
+        scored = rows.where(is_test(key)).select(F.col(label).alias("label"), model.prediction().alias("prediction"))
+        metrics = m.regression_metrics(scored)
     finally:
         rows.unpersist()
     return _model_report(spark, model, metrics, n_train)

@@ -71,12 +71,13 @@ def write_time_partitioned(trips: DataFrame, out_path: str, partitions: int | No
     Range partitioning on (date, time) splits a busy date over several
     tasks instead of sending a whole date to one; each task writes sorted,
     non-overlapping runs.  Rows without a valid time land in the null-date
-    partition.
+    partition; a hash as the last key spreads them, too.
     """
     keyed = with_time_keys(trips)
+    spread = F.xxhash64("tpep_dropoff_datetime", "pickup_latitude", "pickup_longitude", "total_amount")
     n = partitions or int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        keyed.repartitionByRange(n, "pickup_date", "pickup_ts")
+        keyed.repartitionByRange(n, "pickup_date", "pickup_ts", spread)
         .sortWithinPartitions("pickup_date", "pickup_ts")
         .write.mode("errorifexists")
         .partitionBy("pickup_date")

@@ -119,28 +119,23 @@ def venue_category_cells(spark: SparkSession, base_dir: str, grid: Grid = DEFAUL
     )
 
 
-def clean_export(lines: DataFrame, out_path: str) -> str:
+def clean_export(lines: DataFrame, out_path: str) -> DataFrame:
     """Parse export lines; write good rows, rejects and venue points.
 
     Lines without exactly ten fields are set aside under ``rejects``.
-    Returns the location of the clean rows.
+    Returns the clean rows as stored; there may be none.
     """
-    parsed = venue_ops.parse_venue_export(lines)
-    parsed.withColumn("outcome", F.when(F.col("field_count") == 10, "clean").otherwise("rejects")).write.mode(
-        "errorifexists"
-    ).partitionBy("outcome").parquet(f"{out_path}/parsed")
-    clean = f"{out_path}/parsed/outcome=clean"
-    spark = lines.sparkSession
-    spark.read.parquet(clean).select("review", "rating", "lat", "long").write.mode("errorifexists").parquet(
-        f"{out_path}/venue_points"
-    )
-    return clean
+    parsed = venue_ops.parse_venue_export(lines).withColumn("outcome", F.when(F.col("field_count") == 10, "clean").otherwise("rejects"))
+    parsed.write.mode("errorifexists").partitionBy("outcome").parquet(f"{out_path}/parsed")
+    clean = lines.sparkSession.read.schema(parsed.schema).parquet(f"{out_path}/parsed").where(F.col("outcome") == "clean")
+    clean.select("review", "rating", "lat", "long").write.mode("errorifexists").parquet(f"{out_path}/venue_points")
+    return clean.drop("outcome")
 
 
 def clean_venue_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exported venue CSV text as typed venue rows with category names."""
     clean = clean_export(read_table(spark, base_dir, "venue_export_lines"), work_dir(spark, "clean_venue_export"))
-    return spark.read.parquet(clean).select(*venue_ops.CLEAN_EXPORT_COLUMNS)
+    return clean.select(*venue_ops.CLEAN_EXPORT_COLUMNS)
 
 
 def repair_venue_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -76,6 +76,9 @@ VENUE_DIRECTORY_SCHEMA = StructType(
     ]
 )
 
+# One row per weekly opening; day 0 is Monday, times are HH:mm.
+VENUE_HOURS_SCHEMA = _schema("venue_id string, day int, opens string, closes string")
+
 VENUE_POINT_SCHEMA = _schema("review int, rating float, lat double, long double")
 
 # Text tables: one row per line of an exported file.

@@ -17,6 +17,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "green_trips": schemas.GREEN_SCHEMA,
     "licences": schemas.LICENCE_SCHEMA,
     "venue_directory": schemas.VENUE_DIRECTORY_SCHEMA,
+    "venue_hours": schemas.VENUE_HOURS_SCHEMA,
     "venue_points": schemas.VENUE_POINT_SCHEMA,
     "trip_lines": schemas.LINES_SCHEMA,
     "venue_export_lines": schemas.LINES_SCHEMA,

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["taxi_trips", "green_trips", "trip_lines", "licences", "venue_directory", "venue_export_lines", "venue_points"]
+TABLES = ["taxi_trips", "green_trips", "trip_lines", "licences", "venue_directory", "venue_hours", "venue_export_lines", "venue_points"]
 
 
 def data_root() -> str:

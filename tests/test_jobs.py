@@ -1,13 +1,17 @@
 """Job-level laws: the fused plan, the hotspot golden, venue matching, table writes."""
 
+import uuid
+
 from pyspark.sql import functions as F
 
 from nightcab.functions.geo import EARTH_RADIUS_M
 from nightcab.operators import cells, trips as trip_ops, venues as venue_ops
+from nightcab.operators.models import LinearModel
 from nightcab.operators.positions import with_positions
-from nightcab.plans import cell_stats, licences, tables, venues
+from nightcab.plans import cell_stats, licences, models, tables, venues
 from nightcab.schemas import CELL_STATS_SCHEMA, LICENCE_SCHEMA, VENUE_DIRECTORY_SCHEMA
 from nightcab.session import work_dir
+from nightcab.sources import catalog
 from nightcab.sources.tables import read_table
 from nightcab.sources.tables_io import upsert_by_key
 from tests.helpers import same_rows, sf_dir, spark_rows
@@ -191,6 +195,11 @@ def test_clean_export_sets_aside_ragged_lines(spark):
     assert rows[3].field_count == 10 and rows[3].lat is None and rows[3].rating is None and rows[3].category_names == []
     assert rows[4].field_count == 3
 
+    clean = venues.clean_export(lines, work_dir(spark, "test_clean_export"))
+    assert sorted(r.line_no for r in clean.collect()) == [2, 3]
+    for some in (lines.where("line_no = 4"), lines.limit(0)):
+        assert venues.clean_export(some, work_dir(spark, "test_clean_export")).count() == 0
+
 
 def test_normalize_and_active_licences_run_on_odd_rows(spark):
     base = sf_dir("odd")
@@ -277,3 +286,36 @@ def test_card_only_model_beside_all_trips(spark):
     cv = {r.term: r.value for r in model_plans.tip_model_cv(spark, base).collect()}
     assert abs(rows["intercept"].all_trips - cv["intercept"]) < 1e-9
     assert rows["reg_param"].card_trips in model_plans.REG_GRID
+
+
+def test_rerun_of_the_evening_table_doubles_its_rows(spark):
+    trips = read_table(spark, sf_dir("sf0.001"), "taxi_trips")
+    db = "test_evening_" + uuid.uuid4().hex[:8]
+    catalog.create_database(spark, db, work_dir(spark, "test_evening"))
+    once = tables.materialize_evening_trips(spark, trips, f"{db}.evening").count()
+    assert once > 0 and tables.materialize_evening_trips(spark, trips, f"{db}.evening").count() == 2 * once
+
+
+def test_catalog_reports_the_rows_of_registered_files(spark):
+    base = sf_dir("sf0.001")
+    for r in tables.catalog_table_stats(spark, base).collect():
+        table = read_table(spark, base, r.table_name)
+        assert (r.row_count, r.column_count) == (table.count(), len(table.columns)) and r.size_bytes > 0
+
+
+def test_gradient_regression_saves_its_model_and_reports_the_fit(spark):
+    # Made-up cells whose id grows with their dropoffs.
+    out = work_dir(spark, "test_gradient")
+    spark.range(1, 200).selectExpr("cast(2 * id + id % 3 AS int) AS grid_id", "id AS dropoffs").write.parquet(f"{out}/cells")
+    terms = {r.term: r.value for r in models.gradient_regression_job(spark, f"{out}/cells", f"{out}/model", 500, step=1e-5).collect()}
+    saved = LinearModel.load(spark, f"{out}/model")
+    assert saved.features == ["dropoffs"] and saved.weights == [terms["dropoffs"]] and saved.intercept == 0
+    assert abs(terms["dropoffs"] - 2) < 0.2 and terms["correlation"] > 0.99
+
+
+def test_trips_without_a_time_spread_over_tasks(spark):
+    trips = read_table(spark, sf_dir("sf0.001"), "taxi_trips").withColumn("tpep_pickup_datetime", F.lit(None).cast("string"))
+    out = work_dir(spark, "test_untimed")
+    tables.write_time_partitioned(trips, out, partitions=6)
+    sizes = [r["count"] for r in tables.read_time_partitioned(spark, out).groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) == 6 and max(sizes) < trips.count() / 2

@@ -79,6 +79,13 @@ def test_tip_model_takes_other_labels_and_features(spark):
     assert "size" in one and "noise" not in one
 
 
+def test_features_may_have_the_names_of_the_result(spark):
+    # Made up for the test: the label is an exact line in a feature called label.
+    sql = "SELECT id, 3 * id + 5 AS cost, id AS label, id % 7 AS prediction FROM range(400)"
+    terms = {r.term: r.value for r in models.tip_model_from_sql(spark, sf_dir("sf0.001"), sql, label="cost", key="id").collect()}
+    assert abs(terms["label"] - 3) < 0.01 and abs(terms["prediction"]) < 0.5 and terms["r2"] > 0.99
+
+
 def test_saved_model_scores_new_rows(spark):
     path = f"{work_dir(spark, 'test_saved_model')}/model"
     LinearModel(["a", "b"], [2.0, -1.0], 0.5).save(spark, path)
