@@ -1,14 +1,15 @@
-"""Night demand in space and time: significant hotspots, flows between cells, and a forecast."""
+"""Night demand in space and time: hotspots and dense areas, flows between cells, and a forecast."""
 
 from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightcab.functions.grid import DEFAULT_GRID, Grid
 from nightcab.functions.times import NIGHT_HOURS, in_hours, parse_wallclock, seconds_between
+from nightcab.operators.graphs import components
 from nightcab.operators.trips import DROPOFF, PICKUP
 from nightcab.session import work_dir
 from nightcab.sources.tables import read_table
@@ -69,6 +70,54 @@ def space_time_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
     return getis_ord(spark.read.parquet(path))
 
 
+#: Tiles of about 22 by 21 metres.
+TILES = Grid(lat_step=0.0002, lon_step=0.00025)
+
+
+def dense_areas(trips: DataFrame, reach: int = 4, parts: int = 500, tiles: Grid = TILES) -> DataFrame:
+    """Connected stretches of tiles where night pickups are dense, numbered by their pickups.
+
+    Tiles are near each other if they are at most ``reach`` tiles apart.  A tile with a trip
+    is dense if at least one in ``parts`` of all night trips starts near it, and dense
+    tiles near each other belong together.  Trips are added up by tile first; as
+    each counts near a fixed number of tiles, there are never more dense tiles
+    than that number times ``parts``, however many trips there are.
+    """
+    spark = trips.sparkSession
+    near = [(r, c) for r, c in itertools.product(range(-reach, reach + 1), repeat=2) if r * r + c * c <= reach * reach]
+
+    def moved(some: DataFrame, steps: list[tuple[int, int]]) -> DataFrame:
+        """``some`` sent from each tile to those near it."""
+        every = F.array(*(F.struct(F.lit(r).alias("dr"), F.lit(c).alias("dc")) for r, c in steps))
+        sent = some.select("*", F.inline(every))
+        return sent.withColumns({"tile_row": F.col("tile_row") + F.col("dr"), "tile_col": F.col("tile_col") + F.col("dc")})
+
+    row, col = tiles.row(F.col(PICKUP[0])).cast("int"), tiles.col(F.col(PICKUP[1])).cast("int")
+    counts = night_trips(trips).groupBy(row.alias("tile_row"), col.alias("tile_col")).agg(F.count(F.lit(1)).alias("pickups"))
+    path = work_dir(spark, "dense_areas")
+    counts.write.mode("errorifexists").parquet(f"{path}/tiles")
+    counts = spark.read.schema(counts.schema).parquet(f"{path}/tiles")
+    own = F.when((F.col("dr") == 0) & (F.col("dc") == 0), F.col("pickups"))
+    around = moved(counts, near).groupBy("tile_row", "tile_col").agg(F.max(own).alias("pickups"), F.sum("pickups").alias("near_pickups"))
+    dense = around.where("pickups > 0").join(F.broadcast(counts.agg(F.sum("pickups").alias("all"))))  # one row
+    dense = dense.where(F.col("near_pickups") * parts >= F.col("all")).drop("all")
+    node = F.col("tile_row") * F.lit(1 << 32) + F.col("tile_col")  # orders like the tile's row, then its column
+    dense.withColumn("node", node).write.mode("errorifexists").parquet(f"{path}/dense")
+    dense = spark.read.parquet(f"{path}/dense")
+
+    ahead = moved(dense.select("tile_row", "tile_col", F.col("node").alias("from")), [step for step in near if step > (0, 0)])
+    found = components(dense.select("node"), ahead.join(dense, ["tile_row", "tile_col"]).select("from", "node"))
+    placed = dense.join(found, "node")
+    areas = placed.groupBy("component").agg(F.sum("pickups").alias("cluster_pickups"))  # fewer than the dense tiles
+    areas = areas.withColumn("cluster", F.row_number().over(Window.orderBy(F.desc("cluster_pickups"), "component")))
+    return placed.join(areas, "component").select("tile_row", "tile_col", "pickups", "near_pickups", "cluster", "cluster_pickups")
+
+
+def pickup_density_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nightlife areas of any shape and number, stray pickups left out."""
+    return dense_areas(read_table(spark, base_dir, "taxi_trips"))
+
+
 def flow_matrix(trips: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Trips, return trips, mean duration, fares and tips for every pair of pickup and dropoff cell.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -78,6 +79,35 @@ def licence_type_venue_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def stable_matches(licences: DataFrame, directory: DataFrame, radius_m: float = 20.0) -> DataFrame:
+    """One-to-one matches that no licence and venue would both leave for each other: license_s_no, id, distance_m.
+
+    Both sides prefer whom they are nearer to, ties going to the smaller id or
+    serial.  In every round each licence proposes to the venue it likes best of
+    those still free, and each venue to its licence; those who chose each other are matched
+    for good, as neither can do better.  The nearest free pair always is among them,
+    so every round makes a match until no free licence and venue are in reach.
+    """
+    spark, out = licences.sparkSession, work_dir(licences.sparkSession, "stable_matches")
+    pairs = venue_ops.licence_venue_pairs(licences.dropDuplicates(["license_s_no"]), venue_ops.match_candidates(directory), radius_m)
+    pairs.write.mode("errorifexists").parquet(f"{out}/pairs")
+    pairs = spark.read.schema(pairs.schema).parquet(f"{out}/pairs")
+    done = spark.createDataFrame([], pairs.schema)
+    for n in itertools.count():
+        free = pairs.join(done.select("license_s_no"), "license_s_no", "left_anti").join(done.select("id"), "id", "left_anti")
+        licence = free.groupBy("license_s_no").agg(F.min(F.struct("distance_m", "id")).alias("best")).select("license_s_no", "best.*")
+        venue = free.groupBy("id").agg(F.min(F.struct("distance_m", "license_s_no")).alias("best")).select("id", "best.license_s_no")
+        licence.join(venue, ["license_s_no", "id"]).select(*pairs.columns).write.mode("errorifexists").parquet(f"{out}/matches/{n}")
+        if spark.read.schema(pairs.schema).parquet(f"{out}/matches/{n}").isEmpty():
+            return done
+        done = spark.read.schema(pairs.schema).parquet(*(f"{out}/matches/{i}" for i in range(n + 1)))
+
+
+def stable_licence_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each licence with a venue of its own, where one is in reach."""
+    return stable_matches(read_table(spark, base_dir, "licences"), read_table(spark, base_dir, "venue_directory"))
+
+
 def proximity_counts(trips: DataFrame, venues: DataFrame, radius_m: float = 50.0, hours=NIGHT_HOURS,
                      salt: int = 8) -> DataFrame:
     """Night dropoffs within ``radius_m`` of each venue (0 when none).
