@@ -74,6 +74,19 @@ def _edit_similarity(a, b):
     return 1 - row[-1] / max(len(a), len(b))
 
 
+def test_edit_distance_equals_the_plain_table():
+    rng = random.Random(8)
+    texts = ["", "a", "ß", *("".join(rng.choices("abé ", k=rng.randint(1, 90))) for _ in range(60))]
+    for a in texts:
+        b = rng.choice(texts)
+        longest = max(len(a), len(b), 1)
+        distance = round((1 - _edit_similarity(a, b)) * longest) if a or b else 0
+        assert fuzzy_lines.edit_distance(a, b, longest) == distance
+        for most in range(longest):
+            got = fuzzy_lines.edit_distance(a, b, most)
+            assert got == distance if distance <= most else got > most
+
+
 @pytest.mark.parametrize("n_words", [10, 20, 50])
 def test_similar_lines_are_found_at_every_length(make_docs, n_words):
     rng = random.Random(n_words)
