@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightcab.llm import tables
+from nightcab.llm import spans, tables
 
 _LOCAL = r"[A-Za-z0-9._%+-]"
 _PART = r"0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
@@ -44,31 +44,14 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, r"[^0-9]", "")
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """Start and text of all matches: what lies between them gives the distances."""
-    found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,text:string>>").alias("out"))
-
-    def step(done: Column, pair: Column) -> Column:
-        begin = done["at"] + F.length(pair["gap"])
-        return F.struct(
-            (begin + F.length(pair["match"])).alias("at"),
-            F.concat(done["out"], F.array(F.struct(begin.alias("start"), pair["match"].alias("text")))).alias("out"),
-        )
-
-    pairs = F.slice(F.arrays_zip(between.alias("gap"), found.alias("match")), F.lit(1), F.size(found))
-    return F.aggregate(pairs, start, step, lambda done: done["out"])
-
-
 def find_entities(docs: DataFrame) -> DataFrame:
     """Adds ``entities``: start, end (code points), kind and text of each, by start, then kind as listed in KINDS."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = []
     for order, (kind, (sign, pattern, valid)) in enumerate(KINDS.items()):
-        present = text.contains(sign) & text.rlike(pattern)
-        matches = F.filter(F.when(present, _matches(text, pattern)), lambda m: valid(m["text"]))
+        matches = F.filter(F.when(text.contains(sign), spans.find(text, pattern)), lambda m: valid(m["text"]))
         found.append(F.transform(F.coalesce(matches, F.array()), lambda m: F.struct(
-            m["start"].alias("start"), F.lit(order).alias("order"), (m["start"] + F.length(m["text"])).alias("end"), F.lit(kind).alias("kind"), m["text"].alias("text"))))
+            m["start"].alias("start"), F.lit(order).alias("order"), m["end"].alias("end"), F.lit(kind).alias("kind"), m["text"].alias("text"))))
     return docs.withColumn("entities", F.array_sort(F.concat(*found)))
 
 
@@ -130,6 +113,7 @@ def revealing_terms(docs: DataFrame, places: DataFrame) -> DataFrame:
     return scored.select("entity", "term", disclosure.alias("disclosure")).filter(F.col("disclosure") >= GENERALISE_AT)
 
 
+@tables.with_own_columns
 def find_disclosures(docs: DataFrame) -> DataFrame:
     """Adds ``entities`` and ``terms``, the start, end, kind and disclosure of revealing words outside entities.
 
@@ -152,6 +136,7 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     return found.join(held, "_row", "left").withColumn("terms", F.coalesce(terms, F.array().cast(SPANS))).drop("_row", "_revealing")
 
 
+@tables.with_own_columns
 def sanitise(docs: DataFrame) -> DataFrame:
     """Replaces personal data by its kind in brackets, and generalises or removes revealing words.
 
@@ -183,11 +168,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("entities", lambda e: e["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
     def plain(name: str, order: Column | None = None) -> Column:
         return F.transform(name, lambda s: F.struct(s["start"].alias("start"), (order if order is not None else s["order"]).alias("order"), s["end"].alias("end"), s["kind"].alias("kind")))
 
     every = F.array_sort(F.concat(plain("entities"), plain("terms", F.lit(len(KINDS)))))
-    return found.select("doc_id", *map(count, KINDS), F.sha2(listed(F.col("entities")), 256).alias("base_sha256"), listed(every).alias("spans"))
+    return found.select("doc_id", *map(count, KINDS), F.sha2(spans.listed(F.col("entities")), 256).alias("base_sha256"), spans.listed(every).alias("spans"))

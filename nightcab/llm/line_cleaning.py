@@ -61,6 +61,7 @@ def line_passes(line: Column) -> Column:
     return (n == 0) | (prose & ~navigation & ~notice)
 
 
+@tables.with_own_columns
 def clean_lines(docs: DataFrame) -> DataFrame:
     """Adds clean_text, the counts n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_lines and
     n_lines_removed, and the verdicts base_failed and kept.
@@ -94,7 +95,7 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     })
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     enough = F.length("clean_text") >= (1 - MAX_LOST_SHARE) * F.length(text)
-    return rows.withColumns({"base_failed": failed, "kept": ~failed & enough}).drop(*(c for c in rows.columns if c.startswith("_") and c not in docs.columns))
+    return rows.withColumns({"base_failed": failed, "kept": ~failed & enough}).drop(*(c for c in rows.columns if c.startswith("_")))
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:

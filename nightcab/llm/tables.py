@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,3 +32,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def small(df: DataFrame) -> DataFrame:
     """Marks a stored table of a few narrow columns for broadcast if its row count allows it."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def renamed(docs: DataFrame, clashes: Callable[[str], bool], operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``operator`` applied to ``docs`` whose clashing columns have other names meanwhile."""
+    free = "kept"
+    while any(c.startswith(free) for c in docs.columns):
+        free += "_"
+    names = {c: f"{free}{i}" for i, c in enumerate(docs.columns) if clashes(c)}
+    return operator(docs.withColumnsRenamed(names)).withColumnsRenamed({new: old for old, new in names.items()})
+
+
+def with_own_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For operators with helper columns named with a first underscore: columns of the caller that are named so stay as they are."""
+    @wraps(operator)
+    def run(docs: DataFrame, *others, **options) -> DataFrame:
+        return renamed(docs, lambda name: name.startswith("_"), lambda some: operator(some, *others, **options))
+
+    return run

@@ -7,6 +7,7 @@ hashes from one pass: the hash of a run is the difference of two prefix sums.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,8 @@ import pyarrow as pa
 SLICE_BYTES = 2_000_000
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = {}
+#: Patterned runs beyond some length can share a sum of powers, so runs of this many items or more get a cryptographic hash.
+_LONG_RUN = 256
 
 #: True for the ASCII white space that separates words: space, and tab to carriage return.
 WHITE = np.zeros(256, bool)
@@ -81,7 +84,10 @@ def run_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     up, down = _powers(len(codes) + 1)
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * up[: len(codes)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    for at in np.flatnonzero(ends - starts >= _LONG_RUN):
+        hashes[at] = int.from_bytes(hashlib.blake2b(codes[starts[at] : ends[at]].tobytes(), digest_size=8).digest(), "little")
+    return hashes
 
 
 def word_hashes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from nightcab.llm import disclosure, line_cleaning, page_text, url_templates
+from nightcab.llm import disclosure, fuzzy_lines, line_cleaning, page_text, url_templates
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
@@ -135,3 +135,19 @@ def test_hash_of_spans(spark, tmp_path):
     spark.createDataFrame([(1, "x a@b.co, 1.2.3.4")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     row = disclosure.personal_data(spark, str(tmp_path)).first()
     assert row.spans == "email:2:8,ip:10:17" and row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+
+
+def test_columns_named_like_helpers_stay(make_docs):
+    own = ["'mine' _row", "'mine' _words", "'mine' _lines", "'mine' kept0"]
+    docs = make_docs(["One line of text that ends as sentences do, and has enough words to be kept at the end of the day.", None], own)
+    for operator in (line_cleaning.clean_lines, disclosure.sanitise, disclosure.find_disclosures, fuzzy_lines.drop_repeated_lines):
+        got = operator(docs)
+        assert got.columns[: len(docs.columns)] == docs.columns, operator
+        assert [tuple(r) for r in got.select("_row", "_words", "_lines", "kept0").collect()] == [("mine",) * 4] * 2
+
+
+def test_many_entities_in_one_text(make_docs):
+    # Made-up addresses.
+    text = " ".join(f"a{i}@made-up.test" for i in range(20_000))
+    row = disclosure.find_entities(make_docs([text])).selectExpr("size(entities) n", "entities[19999] last").first()
+    assert row.n == 20_000 and row.last.end == len(text) and row.last.text == "a19999@made-up.test"

@@ -17,7 +17,9 @@ from nightcab.llm import byte_bpe, sequence_packing
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Invented texts with the cases where splitting goes wrong most easily.
-ODD = ["", "a", "it's", "''s", "'sfoo", "we'll've  'llx", "\n\n foo\n bar \t x ", "   ", "x  ", "'", "a'", "²½x1٣ ok", "🎉🎉 ok'TS",
+# These two words differ, but the sums of their letters times powers of an odd number agree in the last 64 bits.
+PATTERNED = ["".join(letters[i.bit_count() % 2] for i in range(2048)) for letters in ("ab", "ba")]
+ODD = [*PATTERNED, "", "a", "it's", "''s", "'sfoo", "we'll've  'llx", "\n\n foo\n bar \t x ", "   ", "x  ", "'", "a'", "²½x1٣ ok", "🎉🎉 ok'TS",
        "a\u0085b  c", "\x1c\x1dfoo \x1f", "<|endoftext|>", "\xa0 a \xa0\xa0b", "a" * 3000, "ab" * 999 + " " * 500 + "'t", "long words " * 3000]
 
 
