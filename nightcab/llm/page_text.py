@@ -4,12 +4,17 @@ A page is flattened into blocks of text.  Each block is described by its word
 count and link density, by those of its neighbours, and by whether it stands in
 the page's article or in an element made for something else.  A decision tree,
 trained on the small table of labelled blocks below, picks the blocks to keep.
+
+Elements left open are closed as browsers do: a paragraph ends where the next
+block begins, and a list item or table cell where the next one does.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -20,60 +25,120 @@ from pyspark.sql import functions as F
 from nightcab.llm import tables
 
 #: Elements whose text is never shown or is not part of a page's prose.
-HIDDEN = {"script", "style", "noscript", "template", "svg", "head", "iframe", "object", "select", "textarea", "button"}
-ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog"}
+HIDDEN = {"script", "style", "noscript", "template", "svg", "title", "iframe", "object", "select", "textarea", "button"}
+HEAD = {"title", "style", "script", "noscript", "template", "meta", "link", "base"}
+ASIDE = {"nav", "footer", "aside", "menu", "dialog"}
 MAIN = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-#: Parts of class names and ids that mark menus, notices, adverts and comments.
-ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie", "consent", "disqus",
-               "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo",
-               "related", "replies", "reply", "respond", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget"}
+#: Elements that end an open paragraph when they begin.
+ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset", "figcaption",
+                  "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main", "menu", "nav", "ol", "p",
+                  "pre", "search", "section", "summary", "table", "ul"}
+#: Items of lists and tables, each with the open items that end when it begins.
+ENDS_ITEM = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+#: Parts of class names and ids that mark what stands beside an article: related pages and what readers say.
+BESIDE_NAMES = {"comment", "comments", "disqus", "promo", "related", "replies", "reply", "respond"}
+#: Parts that mark menus, notices and adverts. Wrappers of the whole page carry such names too, so an article inside is still one.
+FRAME_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "cookie", "consent", "footer", "header", "masthead",
+               "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "share", "sharing", "sidebar",
+               "signup", "social", "sponsor", "sponsored", "subscribe", "widget"}
+#: Names like with-sidebar or no-comments describe a layout.
+LAYOUT = {"with", "without", "has", "no"}
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "menu", "dialog", "alert"}
 
 FEATURES = ["words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after", "in_main", "in_aside"]
 #: Labelled blocks: the features in their order, then 1 for main text. Made for this purpose.
 LABELLED = """
  1 1.0   0 0.0   1 1.0 0 1 0
- 1 1.0   1 1.0   1 1.0 0 1 0
  2 1.0   3 1.0  12 0.0 0 1 0
 12 0.0   2 1.0   9 0.0 0 1 0
 40 0.0   2 1.0  90 0.0 0 1 0
 25 0.1  80 0.0   0 0.0 0 1 0
  8 0.0  60 0.0   0 0.0 0 1 0
 70 0.0  60 0.0  30 0.0 0 1 0
+ 5 0.0   0 0.0   0 0.0 0 1 0
 15 0.0  30 0.0  12 0.0 1 1 0
 60 0.0  80 0.0  20 0.1 1 1 0
  3 1.0  50 0.0   2 1.0 1 1 0
+ 4 0.0  50 0.0  60 0.0 1 1 0
  9 0.0   8 0.0  70 0.0 1 0 1
  1 0.0  70 0.0  50 0.0 1 0 1
  3 0.0   0 0.0   0 0.0 1 0 1
-55 0.0   9 0.0  60 0.0 1 0 1
-80 0.1  55 0.0   0 0.0 1 0 1
- 4 0.0   1 0.0   2 0.0 1 0 1
-12 0.3  60 0.0  40 0.0 1 0 1
+ 1 0.0   1 1.0   1 1.0 1 0 1
+80 0.1   2 1.0   3 1.0 1 0 1
+ 4 0.4   1 1.0   2 1.0 1 0 1
+12 0.3  60 0.0   1 1.0 1 0 1
  6 1.0  60 0.0  40 0.0 1 0 1
- 1 1.0  30 0.0  30 0.0 1 0 1
+ 1 1.0  30 0.0   0 0.0 1 0 1
+ 2 1.0   0 0.0  30 0.0 1 0 1
+ 3 1.0   1 1.0  30 0.0 1 0 1
+ 1 1.0  30 0.4   2 1.0 1 0 1
+11 1.0   2 1.0   9 1.0 1 0 1
+30 0.6  12 1.0  14 1.0 1 0 1
+ 1 1.0   1 1.0   2 1.0 1 0 1
+ 2 1.0   3 0.6   1 0.6 1 0 1
+ 9 0.6   4 1.0   3 1.0 1 0 1
+ 4 1.0   9 1.0  12 1.0 1 0 1
  2 1.0   2 1.0   2 1.0 0 0 0
- 4 1.0   1 1.0   6 0.9 0 0 0
- 6 0.9   5 1.0  30 0.0 0 0 0
+ 9 0.6   5 1.0  30 0.0 0 0 0
  3 0.8  90 0.0   4 1.0 0 0 0
-20 0.8   3 1.0  25 0.7 0 0 0
- 5 0.0   2 1.0   3 1.0 0 0 0
- 2 0.0   4 1.0   5 1.0 0 0 0
- 6 0.0   3 1.0  60 0.0 0 0 1
-60 0.0   6 0.0  70 0.1 0 0 1
-35 0.1  60 0.0  45 0.0 0 0 1
+11 1.0  60 0.0  40 0.0 0 0 0
+40 0.6   3 1.0  25 0.7 0 0 0
+ 1 1.0   0 0.0   0 0.0 0 0 0
+ 9 0.0   2 1.0   3 1.0 0 0 0
+ 2 0.0   4 0.6   5 0.6 0 0 0
+ 6 0.4   1 1.0   1 1.0 0 0 0
+ 4 0.0  25 0.9   6 1.0 0 0 0
+ 7 0.0  70 0.8   0 0.0 0 0 0
+11 0.0   2 1.0   3 1.0 0 0 1
+60 0.4   6 1.0   7 0.6 0 0 1
 90 0.0   4 1.0   0 0.0 0 0 1
-14 0.0  50 0.0  60 0.0 0 0 1
- 7 0.0  40 0.0  50 0.0 0 0 1
-30 0.0   0 0.0   0 0.0 0 0 1
+ 9 0.0   3 1.0  60 0.0 0 0 1
+ 2 0.0   2 0.6  12 0.4 0 0 1
+ 9 0.0  50 0.0   2 1.0 0 0 1
+ 3 0.4  14 0.4   1 0.6 0 0 1
+ 1 0.0  40 0.0  50 0.0 0 0 1
+ 4 0.0   2 0.0   3 1.0 0 0 1
+ 7 0.0   4 0.1   0 0.0 0 0 1
  5 0.0   0 0.0   0 0.0 0 0 1
 22 0.2  30 0.0  18 0.0 0 0 1
 """
 
 
+class _Place(NamedTuple):
+    """Where text stands: in the article, or in an element beside it (of the page's frame, or for good)."""
+
+    hidden: bool = False
+    main: bool = False
+    frame: bool = False
+    beside: bool = False
+
+    def inside(self, tag: str, attrs: list[tuple[str, str | None]]) -> _Place:
+        """The place inside an element that begins here."""
+        if tag in HIDDEN:
+            return self._replace(hidden=True)
+        if tag in ("html", "body"):
+            return self
+        values = {name: (value or "").lower() for name, value in attrs}
+        parts = (name.replace("_", "-").split("-") for name in f"{values.get('class', '')} {values.get('id', '')}".split())
+        names = {part for name in parts if LAYOUT.isdisjoint(name) for part in name}
+        beside = self.beside or tag in ASIDE or not BESIDE_NAMES.isdisjoint(names)
+        if tag in MAIN or values.get("role") in MAIN:
+            return _Place(self.hidden, True, False, beside)
+        # A header inside the article holds its title.
+        frame = FRAME_NAMES - {"header"} if self.main else FRAME_NAMES
+        framed = tag == "form" or tag == "header" and not self.main or values.get("role") in ASIDE_ROLES or not frame.isdisjoint(names)
+        return _Place(self.hidden, self.main, self.frame or framed, beside)
+
+
+class _Open(NamedTuple):
+    tag: str
+    place: _Place
+    item: str | None  # the list item or table cell that the next one would end
+
+
 class _Blocks(HTMLParser):
     """Collects (text, linked characters, in main, in aside) for each run of text between block elements."""
 
@@ -82,65 +147,62 @@ class _Blocks(HTMLParser):
         self.blocks: list[tuple[str, int, bool, bool]] = []
         self.parts: list[str] = []
         self.linked = 0
-        self.open: list[tuple[str, bool]] = []  # elements that set one of the counts, and whether as an aside
-        self.count = dict.fromkeys(("a", "hidden", "main", "aside"), 0)
+        self.open = [_Open("", _Place(), None)]
+        self.count: Counter[str] = Counter()  # open elements by name
+        self.link = 0  # number of elements open where the current link began, 0 outside links
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((text, self.linked, self.count["main"] > 0, self.count["aside"] > 0))
+            place = self.open[-1].place
+            self.blocks.append((text, self.linked, place.main, place.frame or place.beside))
         self.parts, self.linked = [], 0
 
-    def role(self, tag: str, attrs: list[tuple[str, str | None]]) -> str | None:
-        if tag in HIDDEN:
-            return "hidden"
-        if tag in MAIN:
-            return "main"
-        values = dict(attrs)
-        names = f"{values.get('class') or ''} {values.get('id') or ''}".lower().replace("-", " ").replace("_", " ").split()
-        # A header inside the article holds its title.
-        if tag in ASIDE or tag == "header" and not self.count["main"] or (values.get("role") or "").lower() in ASIDE_ROLES:
-            return "aside"
-        if tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(names) and not (self.count["main"] and "header" in names):
-            return "aside"
-        return "a" if tag == "a" else None
+    def leave(self, tag: str) -> None:
+        """Closes the innermost element of this name, if one is open, and all inside it."""
+        if self.count[tag]:
+            self.end_block()
+            closed = None
+            while closed != tag:
+                closed = self.open.pop().tag
+                self.count[closed] -= 1
+            if self.link > len(self.open):
+                self.link = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.count["head"] and tag not in HEAD:
+            self.leave("head")
+        if tag in ENDS_PARAGRAPH:
+            self.leave("p")
+        while self.open[-1].item in ENDS_ITEM.get(tag, ()):
+            self.leave(self.open[-1].item)
         if tag == "br":
             self.parts.append(" ")
-        if tag == "body":  # a head that was never closed ends here
-            self.leave("head")
-        if tag not in INLINE:
+        if tag == "a":
+            self.link = len(self.open)
+        around = self.open[-1]
+        place = around.place if tag in VOID else around.place.inside(tag, attrs)
+        if tag not in INLINE or place != around.place:
             self.end_block()
-        if tag not in VOID:
-            role = self.role(tag, attrs)
-            self.open.append((tag, role))
-            if role:
-                self.count[role] += 1
-
-    def leave(self, tag: str) -> None:
-        if any(name == tag for name, _ in self.open):
-            while self.open:
-                name, role = self.open.pop()
-                if role:
-                    self.count[role] -= 1
-                if name == tag:
-                    break
+            if tag not in VOID:
+                passes = tag in INLINE or tag in ("div", "p", "address")
+                self.open.append(_Open(tag, place, tag if tag in ENDS_ITEM else around.item if passes else None))
+                self.count[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
-        if tag not in VOID:
-            self.handle_endtag(tag)
+        if tag in HIDDEN:  # elsewhere browsers ignore the closing slash
+            self.leave(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
-            self.end_block()
+        if tag == "a":
+            self.link = 0
         self.leave(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.count["hidden"]:
+        if not self.open[-1].place.hidden:
             self.parts.append(data)
-            self.linked += len(data.strip()) if self.count["a"] else 0
+            self.linked += len(data.strip()) if self.link else 0
 
 
 def page_blocks(html: str | None) -> list[dict]:
@@ -165,7 +227,7 @@ def labelled_blocks(spark: SparkSession) -> DataFrame:
 def train_block_tree(labelled: DataFrame):
     """Fits a decision tree on blocks with the features and a ``label``."""
     data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
-    return DecisionTreeClassifier(maxDepth=6, maxBins=64, seed=1).fit(data)
+    return DecisionTreeClassifier(maxDepth=8, maxBins=64, seed=1).fit(data)
 
 
 def is_main_text(model, block: Column) -> Column:
