@@ -240,18 +240,17 @@ def upsert_monthly_cell_stats(trips: DataFrame, root: str) -> None:
 
 
 def read_monthly_cell_stats(spark: SparkSession, root: str) -> DataFrame:
-    units = [u for u in tables_io.committed_units(spark, root) if u.isdigit()]
-    if not units:
+    """Every month's rows from the latest run that covered it, read in one scan."""
+    latest = {}
+    for path in tables_io.committed_paths(spark, root, [u for u in tables_io.committed_units(spark, root) if u.isdigit()]):
+        latest.update({name: f"{path}/{name}" for name in fs.list_names(spark, path) if name.startswith("file_month=")})
+    latest.pop("file_month=__HIVE_DEFAULT_PARTITION__", None)  # trips of no known month
+    if not latest:
         return spark.createDataFrame([], MONTHLY_CELL_SCHEMA)
-    runs = None
-    for u, path in zip(units, tables_io.committed_paths(spark, root, units)):
-        part = spark.read.schema(MONTHLY_CELL_SCHEMA).parquet(path).withColumn("_run", F.lit(int(u)))
-        runs = part if runs is None else runs.unionByName(part)
-    # One row per file month: a bound set by the calendar, not by trip volume.
-    latest = runs.groupBy("file_month").agg(F.max("_run").alias("_run"))
-    return runs.join(F.broadcast(latest), ["file_month", "_run"]).where(F.col("grid_id").isNotNull()).select(
-        "file_month", "grid_id", "pickups", "dropoffs", "tip"
-    )
+    stored = StructType(StructType.fromDDL(MONTHLY_CELL_SCHEMA).fields[1:])
+    rows = spark.read.schema(stored).parquet(*latest.values()).where(F.col("grid_id").isNotNull())
+    month = F.regexp_extract("_metadata.file_path", r"/file_month=([^/]*)/[^/]*$", 1)
+    return rows.select(month.alias("file_month"), *stored.names)
 
 
 def cell_stats_monthly_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -286,19 +285,17 @@ def pending_files(spark: SparkSession, trips: DataFrame, target: str) -> list[st
 def ingest_files(spark: SparkSession, trips: DataFrame, target: str, max_files: int | None = None) -> int:
     """Append each pending source file's rows to the target table, one commit per file.
 
-    A file's rows go to a fresh folder and become visible only when the
-    file's commit marker is written, so a file lands with all its rows or
-    none; a restart resumes after the last committed file and never reads
-    or removes a half-written attempt.
+    All pending files are written in one pass over the trips, to fresh folders.
+    A file's rows become visible only when its commit marker is written, so it
+    lands with all its rows or none; a restart resumes with the files not yet
+    committed and never reads or removes a half-written attempt.
     """
-    done = 0
-    for name in pending_files(spark, trips, target):
-        if max_files is not None and done >= max_files:
-            break
-        rows = trips.where(F.col("source_file") == F.lit(name)).select(*schemas.TRIP_COLUMNS)
-        tables_io.write_unit(spark, target, _unit(name), rows)
-        done += 1
-    return done
+    names = pending_files(spark, trips, target)[:max_files]
+    if names:
+        positions = spark.createDataFrame(list(enumerate(names)), "file_position int, source_file string")
+        rows = trips.select(*schemas.TRIP_COLUMNS).join(F.broadcast(positions), "source_file")
+        tables_io.write_units(spark, target, [_unit(name) for name in names], rows.select(*schemas.TRIP_COLUMNS, "file_position"), "file_position")
+    return len(names)
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:

@@ -36,6 +36,18 @@ def write_unit(spark: SparkSession, root: str, unit: str, df: DataFrame, partiti
     return True
 
 
+def write_units(spark: SparkSession, root: str, units: list[str], df: DataFrame, position: str) -> None:
+    """Write several units in one pass over ``df``, then publish each.
+
+    The column ``position`` holds each row's place in ``units``; every unit has rows.
+    """
+    folder = f"data/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").partitionBy(position).parquet(f"{root}/{folder}")
+    for i, unit in enumerate(units):
+        if not is_committed(spark, root, unit):
+            fs.write_text(spark, f"{root}/{COMMITS}/{unit}", f"{folder}/{position}={i}")
+
+
 def committed_units(spark: SparkSession, root: str) -> list[str]:
     return [n for n in fs.list_names(spark, f"{root}/{COMMITS}") if not n.endswith(".tmp")]
 

@@ -72,6 +72,16 @@ def test_a_month_without_night_trips_replaces_its_rows(spark, sf0001):
     tables.upsert_monthly_cell_stats(noon, root)
     after = tables.read_monthly_cell_stats(spark, root)
     assert after.where(F.col("file_month") == month).count() == 0 and after.count() == others
+    assert after._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_pending_files_are_written_in_one_pass(spark, sf0001):
+    root = work_dir(spark, "test_one_pass")
+    trips = tables._trips(spark, sf0001)
+    files = trips.select("source_file").distinct().count()
+    assert [tables.ingest_files(spark, trips, root, max_files=2), tables.ingest_files(spark, trips, root), tables.ingest_files(spark, trips, root)] == [2, files - 2, 0]
+    assert len(fs.list_names(spark, f"{root}/data")) == 2 and len(tables.tables_io.committed_units(spark, root)) == files
+    assert tables.read_ingested(spark, root).exceptAll(trips.select(*tables.schemas.TRIP_COLUMNS)).isEmpty()
 
 
 def test_addresses_match_whatever_they_start_with(spark):
