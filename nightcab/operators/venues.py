@@ -42,7 +42,7 @@ def match_licences(licences: DataFrame, directory: DataFrame, radius_m: float =
     lic = licences.dropDuplicates(["license_s_no"]).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     sites = match_candidates(directory, aliases).select("id", "lat", "lon")
     spots = nearest_sites(lic.select("latitude", "longitude").distinct(), sites, radius_m, "latitude", "longitude", "lat", "lon")
-    return lic.join(spots.where(F.col("id").isNotNull()), ["latitude", "longitude"])
+    return lic.join(spots.where(F.col("id").isNotNull()).hint("merge"), ["latitude", "longitude"])
 
 
 def enrich_licences(licences: DataFrame, directory: DataFrame, radius_m: float = 20.0,

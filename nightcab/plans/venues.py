@@ -209,7 +209,8 @@ def address_matches(licences: DataFrame, directory: DataFrame,
     looked up among the venues' lines, which is a plain equi-join.  Among
     several hits the restaurant or nightlife venue wins, then the smaller
     id.  The distance between the licence and venue positions is reported
-    to show where text and coordinates disagree.
+    to show where text and coordinates disagree.  Both sides are shuffled, as
+    the word sequences take many times the room of the licences they come from.
     """
     from nightcab.functions.geo import haversine_m
     from nightcab.functions.text import collapse_whitespace
@@ -224,7 +225,7 @@ def address_matches(licences: DataFrame, directory: DataFrame,
         "id", "name", "lat", "lon", venue_ops.has_alias("categories", aliases).alias("_fits"),
         F.upper(collapse_whitespace(F.get(F.col("address_lines"), 0))).alias("_line"),
     )
-    pairs = lic.join(ven.where(F.col("_line") != ""), "_line")
+    pairs = lic.join(ven.where(F.col("_line") != "").hint("merge"), "_line")
     best = pairs.groupBy("license_s_no").agg(
         F.min_by(F.struct("id", "name", "_line", "latitude", "longitude", "lat", "lon"),
                  F.struct((~F.col("_fits")).alias("k"), F.col("id"))).alias("m")

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from nightcab.functions.times import WALLCLOCK_PATTERN
-from nightcab.operators import models as m
+from nightcab.operators import models as m, venues as venue_ops
 from nightcab.operators.positions import slice_rows, with_positions
 from nightcab.operators.venues import csv_field_count
 from nightcab.plans import models, tables, venues
@@ -94,3 +94,17 @@ def test_addresses_match_whatever_they_start_with(spark):
         "id string, name string, address_lines array<string>, lat double, lon double",
     ).withColumn("categories", F.array(F.struct(F.lit("Bars").alias("name"), F.lit("nightlife").alias("alias"))))
     assert {(r.license_s_no, r.id) for r in venues.address_matches(licences, directory).collect()} == {(1, "a"), (2, "b")}
+
+
+def plan_text(df) -> str:
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+
+
+def test_copied_sides_are_not_broadcast(spark):
+    # Made-up licences and venues; so few rows would be broadcast if the joins left it to Spark's estimate.
+    licences = spark.createDataFrame([(1, "12 Elm St Apt 3", 40.75, -73.99)], "license_s_no long, address string, latitude double, longitude double")
+    directory = spark.createDataFrame([("v", "Bar", [("Bars", "nightlife")], ["12 Elm St"], 40.75, -73.99)],
+                                      "id string, name string, categories array<struct<name:string,alias:string>>, address_lines array<string>, lat double, lon double")
+    for joined in (venues.address_matches(licences, directory), venue_ops.match_licences(licences, directory), venue_ops.licence_venue_pairs(licences, directory)):
+        assert "Broadcast" not in plan_text(joined)
+        assert [(r.license_s_no, r.id) for r in joined.collect()] == [(1, "v")]
