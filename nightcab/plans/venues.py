@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nightcab.functions.grid import DEFAULT_GRID, Grid
 from nightcab.functions.times import NIGHT_HOURS, in_hours, parse_wallclock
 from nightcab.operators import venues as venue_ops
-from nightcab.operators.spatial import radius_pairs
+from nightcab.operators.spatial import nearest_sites, radius_pairs
 from nightcab.plans.cell_stats import build_cell_stats, save_cell_stats
 from nightcab.session import work_dir
 from nightcab.sources.tables import read_table
@@ -83,24 +83,33 @@ def stable_matches(licences: DataFrame, directory: DataFrame, radius_m: float =
     """One-to-one matches that no licence and venue would both leave for each other: license_s_no, id, distance_m.
 
     Both sides prefer whom they are nearer to, ties going to the smaller id or
-    serial.  In every round each licence proposes to the venue it likes best of
-    those still free, and each venue to its licence; those who chose each other are matched
+    serial.  In every round each licence proposes to the nearest venue still
+    free, and each venue to its nearest free licence; those who chose each other are matched
     for good, as neither can do better.  The nearest free pair always is among them,
     so every round makes a match until no free licence and venue are in reach.
+    A round stores one choice each, never the pairs, whose number grows with the square of a crowded block.
     """
     spark, out = licences.sparkSession, work_dir(licences.sparkSession, "stable_matches")
-    pairs = venue_ops.licence_venue_pairs(licences.dropDuplicates(["license_s_no"]), venue_ops.match_candidates(directory), radius_m)
-    pairs.write.mode("errorifexists").parquet(f"{out}/pairs")
-    pairs = spark.read.schema(pairs.schema).parquet(f"{out}/pairs")
-    done = spark.createDataFrame([], pairs.schema)
+    free = {
+        "license_s_no": licences.dropDuplicates(["license_s_no"]).select("license_s_no", F.col("latitude").alias("lat"), F.col("longitude").alias("lon")),
+        "id": venue_ops.match_candidates(directory).select("id", "lat", "lon"),
+    }
+    free = {key: side.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()) for key, side in free.items()}
     for n in itertools.count():
-        free = pairs.join(done.select("license_s_no"), "license_s_no", "left_anti").join(done.select("id"), "id", "left_anti")
-        licence = free.groupBy("license_s_no").agg(F.min(F.struct("distance_m", "id")).alias("best")).select("license_s_no", "best.*")
-        venue = free.groupBy("id").agg(F.min(F.struct("distance_m", "license_s_no")).alias("best")).select("id", "best.license_s_no")
-        licence.join(venue, ["license_s_no", "id"]).select(*pairs.columns).write.mode("errorifexists").parquet(f"{out}/matches/{n}")
-        if spark.read.schema(pairs.schema).parquet(f"{out}/matches/{n}").isEmpty():
-            return done
-        done = spark.read.schema(pairs.schema).parquet(*(f"{out}/matches/{i}" for i in range(n + 1)))
+        chosen = {}
+        for key, other in (("license_s_no", "id"), ("id", "license_s_no")):
+            sites = free[other].withColumnsRenamed({"lat": "site_lat", "lon": "site_lon"})
+            choice = nearest_sites(free[key], sites, radius_m, "lat", "lon", "site_lat", "site_lon").where(F.col(other).isNotNull())
+            choice.write.mode("errorifexists").parquet(f"{out}/choices/{n}/{key}")
+            chosen[key] = spark.read.schema(choice.schema).parquet(f"{out}/choices/{n}/{key}")
+        matches = chosen["license_s_no"].join(chosen["id"].select("license_s_no", "id"), ["license_s_no", "id"])
+        matches = matches.select("license_s_no", "id", "distance_m")
+        matches.write.mode("errorifexists").parquet(f"{out}/matches/{n}")
+        found = spark.read.schema(matches.schema).parquet(f"{out}/matches/{n}")
+        if found.isEmpty():
+            return spark.read.schema(matches.schema).parquet(*(f"{out}/matches/{i}" for i in range(n + 1)))
+        # Who found nobody in reach never will, so only the others go on.
+        free = {key: side.join(found.select(key), key, "left_anti").select(key, "lat", "lon") for key, side in chosen.items()}
 
 
 def stable_licence_matches(spark: SparkSession, base_dir: str) -> DataFrame:
