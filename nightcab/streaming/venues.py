@@ -13,11 +13,12 @@ from nightcab.streaming.trips import run_available
 
 
 def clean_export_stream(spark: SparkSession, landing: str, checkpoint: str, out: str,
-                        files_per_batch: int = 1) -> StreamingQuery:
+                        files_per_batch: int = 1000) -> StreamingQuery:
     """Parse each landed export file and append its clean rows to ``out``.
 
     The file source records processed files in the checkpoint and the file
     sink commits each batch once, so each file's rows appear exactly once.
+    Export files are small, so a batch takes many of those that have landed.
     """
     lines = (
         spark.readStream.schema(schemas.LINES_SCHEMA)
