@@ -16,8 +16,8 @@ from nightcab.sources.tables_io import is_committed, read_latest, read_units, ve
 FLOW_SCHEMA = "grid_id int, pickups bigint, dropoffs bigint, tip double"
 
 
-def read_trip_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Trip files landing under ``landing`` (one folder per file), oldest first."""
+def read_trip_stream(spark: SparkSession, landing: str, files_per_batch: int = 8) -> DataFrame:
+    """Trip files landing under ``landing`` (one folder per month, in one or more parts), oldest first."""
     return (
         spark.readStream.schema(schemas.TRIP_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
