@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from nightcab.llm import fuzzy_lines, shingle_join, toxic_spans
+from nightcab.llm import fuzzy_lines, shingle_join, tables, toxic_spans
 
 
 def _words(rng, n):
@@ -116,6 +116,18 @@ def test_one_line_stays_of_each_chain(make_docs):
     assert left == set(range(0, 120, 6))
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    before = shuffled()
+    stored = tables.stored(spark.range(1000).repartition(3, "id"), "numbers")
+    assert shuffled() <= before and stored.count() == 1000
+
+
 @pytest.fixture(scope="module")
 def toxic_table(make_docs, spark):
     # Made-up words stand for insults.
