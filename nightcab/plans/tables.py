@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType, Ti
 from nightcab import schemas
 from nightcab.functions.times import EVENING_HOURS, file_month, parse_wallclock
 from nightcab.operators import colours, trips as trip_ops
-from nightcab.session import work_dir
+from nightcab.session import small_tasks, work_dir
 from nightcab.sources import catalog, fs, tables_io
 from nightcab.sources.tables import read_licences, read_monthly_extracts, read_table, table_path
 
@@ -184,7 +184,12 @@ def dedup_with_copies(df: DataFrame) -> DataFrame:
 
 
 def trip_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dedup_with_copies(_trips(spark, base_dir).select(*schemas.TRIP_COLUMNS))
+    """The distinct trips, stored with how often each appeared."""
+    out = work_dir(spark, "trip_dedup")
+    distinct = dedup_with_copies(_trips(spark, base_dir).select(*schemas.TRIP_COLUMNS))
+    with small_tasks(spark):
+        distinct.write.mode("errorifexists").parquet(out)
+    return spark.read.schema(distinct.schema).parquet(out)
 
 
 def quarantine(trips: DataFrame, out_path: str) -> tuple[str, str]:

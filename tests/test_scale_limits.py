@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from nightcab import session
 from nightcab.functions.times import WALLCLOCK_PATTERN
 from nightcab.operators import models as m, venues as venue_ops
 from nightcab.operators.positions import slice_rows, with_positions
@@ -108,3 +109,25 @@ def test_copied_sides_are_not_broadcast(spark):
     for joined in (venues.address_matches(licences, directory), venue_ops.match_licences(licences, directory), venue_ops.licence_venue_pairs(licences, directory)):
         assert "Broadcast" not in plan_text(joined)
         assert [(r.license_s_no, r.id) for r in joined.collect()] == [(1, "v")]
+
+
+def trip_table(spark, monkeypatch) -> str:
+    """Made-up trips of two months in one file of many row groups, with tasks that read little of it."""
+    monkeypatch.setattr(session, "TASK_BYTES", "64k")
+    path = work_dir(spark, "large_trip_file")
+    row = {f.name: F.lit(None).cast(f.dataType) for f in tables.schemas.TRIP_SCHEMA.fields}
+    row |= {"fare_amount": F.rand(1), "tip_amount": F.rand(2), "source_file": F.concat(F.lit("yellow_tripdata_2015-0"), F.col("id") % 2 + 1, F.lit(".csv"))}
+    rows = spark.range(0, 100_000, 1, 1).select(*(c.alias(name) for name, c in row.items()))
+    rows.write.option("parquet.block.size", 128 * 1024).parquet(f"{path}/taxi_trips.parquet")
+    return path
+
+
+def tasks_behind(df) -> int:
+    """How many tasks wrote the files of ``df``."""
+    return len({name.rsplit("/", 1)[-1].split("-")[1] for name in df.inputFiles()})
+
+
+def test_distinct_trips_are_counted_by_many_tasks(spark, monkeypatch):
+    at, reads = trip_table(spark, monkeypatch), []
+    monkeypatch.setattr(tables, "dedup_with_copies", lambda df: reads.append(df) or df.withColumn("copies", F.lit(1)))
+    assert tasks_behind(tables.trip_dedup(spark, at)) > 4 and len(reads) == 1
