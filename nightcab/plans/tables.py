@@ -136,7 +136,8 @@ INGEST_COLUMNS = [
 def ingest_monthly(yellow: DataFrame, green: DataFrame, out_path: str) -> None:
     """One typed trip table of both colours, partitioned by colour and file month."""
     both = colours.unify(yellow, green).select(*INGEST_COLUMNS)
-    both.write.mode("errorifexists").partitionBy("colour", "file_month").parquet(out_path)
+    with small_tasks(both.sparkSession):
+        both.write.mode("errorifexists").partitionBy("colour", "file_month").parquet(out_path)
 
 
 def _ingested(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
@@ -201,7 +202,8 @@ def quarantine(trips: DataFrame, out_path: str) -> tuple[str, str]:
     """
     reasoned = trip_ops.with_reason(trips.select(*schemas.TRIP_COLUMNS))
     outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    reasoned.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(out_path)
+    with small_tasks(trips.sparkSession):
+        reasoned.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(out_path)
     return f"{out_path}/outcome=clean", f"{out_path}/outcome=quarantine"
 
 

@@ -131,3 +131,7 @@ def test_distinct_trips_are_counted_by_many_tasks(spark, monkeypatch):
     at, reads = trip_table(spark, monkeypatch), []
     monkeypatch.setattr(tables, "dedup_with_copies", lambda df: reads.append(df) or df.withColumn("copies", F.lit(1)))
     assert tasks_behind(tables.trip_dedup(spark, at)) > 4 and len(reads) == 1
+
+
+def test_trips_are_validated_by_many_tasks(spark, monkeypatch):
+    assert tasks_behind(tables.trip_quarantine(spark, trip_table(spark, monkeypatch))) > 4
