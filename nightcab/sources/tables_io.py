@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightcab.session import small_tasks
 from nightcab.sources import fs
 
 COMMITS = "_commits"
@@ -42,7 +43,8 @@ def write_units(spark: SparkSession, root: str, units: list[str], df: DataFrame,
     The column ``position`` holds each row's place in ``units``; every unit has rows.
     """
     folder = f"data/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").partitionBy(position).parquet(f"{root}/{folder}")
+    with small_tasks(spark):
+        df.write.mode("errorifexists").partitionBy(position).parquet(f"{root}/{folder}")
     for i, unit in enumerate(units):
         if not is_committed(spark, root, unit):
             fs.write_text(spark, f"{root}/{COMMITS}/{unit}", f"{folder}/{position}={i}")

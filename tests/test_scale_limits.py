@@ -135,3 +135,7 @@ def test_distinct_trips_are_counted_by_many_tasks(spark, monkeypatch):
 
 def test_trips_are_validated_by_many_tasks(spark, monkeypatch):
     assert tasks_behind(tables.trip_quarantine(spark, trip_table(spark, monkeypatch))) > 4
+
+
+def test_monthly_files_are_ingested_by_many_tasks(spark, monkeypatch):
+    assert tasks_behind(tables.restartable_trip_ingest(spark, trip_table(spark, monkeypatch))) > 4
