@@ -25,7 +25,7 @@ from nightcab.operators import models as m
 from nightcab.operators.trips import PICKUP
 from nightcab.plans.cell_stats import build_cell_stats, night_cell_stats, save_cell_stats
 from nightcab.plans.cell_stats import cell_features as cell_features_of
-from nightcab.session import work_dir
+from nightcab.session import setting, work_dir
 from nightcab.sources import fs
 from nightcab.sources.tables import read_table
 
@@ -206,6 +206,10 @@ def gradient_tip_regression(spark: SparkSession, base_dir: str, iters: int = 100
 
 # --- k-means ---------------------------------------------------------------
 
+#: Shuffled positions that one task of a k-means round reads; as vectors they take many times that room.
+CLUSTER_TASK_BYTES = "8m"
+
+
 def cluster_points(points: DataFrame, k: int, max_iter: int, seed: int, tol: float = 1e-6) -> list[tuple[int, float, float]]:
     """K-means centres (Euclidean on degrees) of (lat, lon) points.
 
@@ -218,7 +222,8 @@ def cluster_points(points: DataFrame, k: int, max_iter: int, seed: int, tol: flo
     weighted = points.groupBy("lat", "lon").agg(F.count(F.lit(1)).cast("double").alias("weight"))
     # Left unpersisted: KMeans caches its own vectors (MEMORY_AND_DISK) for the rounds.
     vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(weighted)
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="features", weightCol="weight").fit(vec)
+    with setting(points.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", CLUSTER_TASK_BYTES):
+        model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="features", weightCol="weight").fit(vec)
     return [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())]
 
 

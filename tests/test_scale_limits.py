@@ -1,6 +1,7 @@
 """Cases that only show once tables, counts or fields grow."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from nightcab import session
@@ -139,3 +140,21 @@ def test_trips_are_validated_by_many_tasks(spark, monkeypatch):
 
 def test_monthly_files_are_ingested_by_many_tasks(spark, monkeypatch):
     assert tasks_behind(tables.restartable_trip_ingest(spark, trip_table(spark, monkeypatch))) > 4
+
+
+def test_cluster_rounds_are_cut_small(spark, monkeypatch):
+    class Counted:
+        """Takes the place of k-means and counts the tasks of a round."""
+
+        def __init__(self, **_):
+            pass
+
+        def fit(self, rows):
+            raise StopIteration(rows.rdd.getNumPartitions())
+
+    monkeypatch.setattr(models, "KMeans", Counted)
+    monkeypatch.setattr(models, "CLUSTER_TASK_BYTES", "1m")
+    points = spark.range(0, 3_000_000, 1, 16).select(F.rand(1).alias("lat"), F.rand(2).alias("lon"))
+    with session.setting(spark, "spark.sql.shuffle.partitions", "64"), pytest.raises(StopIteration) as stopped:
+        models.cluster_points(points, 2, 1, 1)
+    assert stopped.value.value > 16
