@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nightcab.functions.grid import DEFAULT_GRID, Grid
 from nightcab.functions.times import NIGHT_HOURS, in_hours, parse_wallclock
 from nightcab.operators import venues as venue_ops
-from nightcab.operators.spatial import nearest_sites, radius_pairs
+from nightcab.operators.spatial import counts_around, nearest_sites
 from nightcab.plans.cell_stats import build_cell_stats, save_cell_stats
 from nightcab.session import work_dir
 from nightcab.sources.tables import read_table
@@ -117,26 +117,29 @@ def stable_licence_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     return stable_matches(read_table(spark, base_dir, "licences"), read_table(spark, base_dir, "venue_directory"))
 
 
-def proximity_counts(trips: DataFrame, venues: DataFrame, radius_m: float = 50.0, hours=NIGHT_HOURS,
-                     salt: int = 8) -> DataFrame:
+def proximity_counts(trips: DataFrame, venues: DataFrame, radius_m: float = 50.0, hours=NIGHT_HOURS) -> DataFrame:
     """Night dropoffs within ``radius_m`` of each venue (0 when none).
 
     Dropoffs are first counted per exact position (partial aggregation
-    collapses repeats before any shuffle); the positions are then salted so
-    a hot block is spread over ``salt`` tasks, paired with nearby venues and
-    summed per venue.
+    collapses repeats before any shuffle), then per small cell, so that a
+    crowded block is not paired with all of its venues.  The positions are stored,
+    since every size of cells is counted from them.
     """
+    spark = trips.sparkSession
     night = in_hours(F.hour(parse_wallclock("tpep_pickup_datetime")), *hours)
     spots = (
         trips.where(night & F.col("dropoff_latitude").isNotNull() & F.col("dropoff_longitude").isNotNull())
         .groupBy(F.col("dropoff_latitude").alias("_dlat"), F.col("dropoff_longitude").alias("_dlon"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+    stored = f"{work_dir(spark, 'proximity_counts')}/positions"
+    spots.write.mode("errorifexists").parquet(stored)
+    spots = spark.read.schema(spots.schema).parquet(stored)
     sites = venues.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "id", F.col("lat").alias("_vlat"), F.col("lon").alias("_vlon")
     )
-    pairs = radius_pairs(spots, sites, radius_m, "_dlat", "_dlon", "_vlat", "_vlon", salt=salt)
-    counts = pairs.groupBy("id").agg(F.sum("_n").cast("bigint").alias("night_dropoffs"))
+    parts = counts_around(spots, sites, radius_m, "_dlat", "_dlon", "_vlat", "_vlon", count="_n")
+    counts = parts.groupBy("id").agg(F.sum("_n").cast("bigint").alias("night_dropoffs"))
     return sites.select("id").join(counts, "id", "left").select(
         "id", F.coalesce("night_dropoffs", F.lit(0).cast("bigint")).alias("night_dropoffs")
     )
