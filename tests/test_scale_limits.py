@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from nightcab import session
 from nightcab.functions.times import WALLCLOCK_PATTERN
-from nightcab.operators import models as m, venues as venue_ops
+from nightcab.operators import models as m, spatial, venues as venue_ops
 from nightcab.operators.positions import slice_rows, with_positions
 from nightcab.operators.venues import csv_field_count
 from nightcab.plans import models, tables, venues
@@ -112,6 +112,13 @@ def test_copied_sides_are_not_broadcast(spark):
         assert [(r.license_s_no, r.id) for r in joined.collect()] == [(1, "v")]
 
 
+def test_sites_out_of_reach_are_left_out_by_the_join(spark):
+    """They would otherwise be sorted with the rest of each point's sites."""
+    points, sites = spark.createDataFrame([(40.75, -73.99)], "plat double, plon double"), spark.createDataFrame([("a", 40.75, -73.99)], "id string, lat double, lon double")
+    joins = [x for x in plan_text(spatial.nearest_sites(points, sites, 50.0, "plat", "plon", "lat", "lon")).splitlines() if "SortMergeJoin" in x]
+    assert len(joins) == 5 and all("<= " in x for x in joins)
+
+
 def trip_table(spark, monkeypatch) -> str:
     """Made-up trips of two months in one file of many row groups, with tasks that read little of it."""
     monkeypatch.setattr(session, "TASK_BYTES", "64k")
