implausible_trip_speeds: read trip times in one step

Symptom: the query spends about 1,000 CPU seconds on each GB of trips, though it only compares two times and a distance.
Evidence: one scan stage takes all the time. Every pickup and dropoff time was cut into six numbers and put together again, and the filter does this several times for a trip.
Fix: a text that matches the strict pattern is now cast to a timestamp at once. Valid and invalid texts give the same results as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1241 -> 265 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 117 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7729 -> 1061 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 182 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1413 -> 256 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 130 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -27,15 +27,7 @@ def _c(x: Column | str) -> Column:
 def parse_wallclock(text: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text to TIMESTAMP_NTZ, null when not valid."""
     s = _c(text)
-
-    def part(pos: int, n: int) -> Column:
-        return F.substring(s, pos, n).try_cast("int")
-
-    sec = part(18, 2)
-    ts = F.try_make_timestamp_ntz(
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), sec.cast("decimal(8,6)")
-    )
-    return F.when(s.rlike(WALLCLOCK_PATTERN) & (sec < 60), ts)
+    return F.when(s.rlike(WALLCLOCK_PATTERN), s.try_cast("timestamp_ntz"))
 
 
 def parse_us_date(text: Column | str) -> Column:

@@ -54,6 +54,11 @@ def test_custom_grid_columns():
     ("2015-01-01 23:59:60", None),
     ("15-01-01 10:00:00", None),
     ("2015/03/05 22:14:09", None),
+    ("2015-03-05T22:14:09", None),
+    ("2015-03-05 22:14:9", None),
+    (" 2015-03-05 22:14:09", None),
+    ("2015-03-05 22:14:09Z", None),
+    ("2015-03-05 24:00:00", None),
     ("NULL", None),
     ("", None),
     (None, None),
@@ -63,6 +68,12 @@ def test_strict_wallclock_parsing(spark, text, expected):
     assert got == expected
 
 
+def test_a_wallclock_time_is_read_in_one_step(spark):
+    parsed = spark.createDataFrame([], "written string").select(parse_wallclock(F.col("written")).alias("t"))
+    plan = parsed._jdf.queryExecution().analyzed().toString()
+    assert "substring" not in plan and plan.count("cast(") == 1
+
+
 def test_hour_windows(spark):
     times = ["2015-01-01 22:00:00", "2015-01-01 03:59:59", "2015-01-01 21:59:59", "2015-01-01 04:00:00",
              "2015-01-01 20:00:00", "2015-01-01 23:59:59", "2015-01-01 00:00:00"]
