implausible_trip_speeds: work out each trip's duration less often

Symptom: most of the query's CPU time still goes into reading the pickup and dropoff times of trips that aren't flagged.
Evidence: Spark pushes the filter on the flag below the projection and puts the whole duration in place of its name. An ordinary trip had both times read five times before it was dropped.
Fix: the flag asks for the duration in three conditions instead of five. A missing time is only looked for in trips that are too far, and the speed of a trip without duration is null.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1241 -> 265 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 117 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7729 -> 1061 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 182 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1413 -> 256 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 130 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -171,15 +171,15 @@ def fare_component_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def implausible_trip_speeds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trips with a negative or over-a-day duration, an absurd distance or speed."""
-    t = trip_ops.trip_durations(_trips(spark, base_dir)).where(
-        F.col("pickup_ts").isNotNull() & F.col("dropoff_ts").isNotNull() & F.col("trip_distance").isNotNull()
-    )
+    t = trip_ops.trip_durations(_trips(spark, base_dir)).where(F.col("trip_distance").isNotNull())
+    # A duration is null unless both times are valid.  The filter on the flag
+    # reads both times again for each condition on the duration, so there are few.
     d, s = F.col("trip_distance"), F.col("duration_s")
     flag = (
         F.when(s < 0, "negative_duration")
         .when(s > 86400, "too_long")
-        .when(d > 200, "too_far")
-        .when((s > 0) & (d / (s / F.lit(3600.0)) > 100), "too_fast")
+        .when((d > 200) & s.isNotNull(), "too_far")
+        .when(F.try_divide(d, s / F.lit(3600.0)) > 100, "too_fast")
     )
     return t.select("source_file", "tpep_pickup_datetime", "trip_distance", s.cast("bigint").alias("duration_s"),
                     flag.alias("flag")).where(F.col("flag").isNotNull())

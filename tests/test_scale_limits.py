@@ -9,7 +9,7 @@ from nightcab.functions.times import WALLCLOCK_PATTERN
 from nightcab.operators import models as m, spatial, venues as venue_ops
 from nightcab.operators.positions import slice_rows, with_positions
 from nightcab.operators.venues import csv_field_count
-from nightcab.plans import models, tables, venues
+from nightcab.plans import models, tables, trip_reports, venues
 from nightcab.session import work_dir
 from nightcab.sources import fs
 
@@ -165,3 +165,18 @@ def test_cluster_rounds_are_cut_small(spark, monkeypatch):
     with session.setting(spark, "spark.sql.shuffle.partitions", "64"), pytest.raises(StopIteration) as stopped:
         models.cluster_points(points, 2, 1, 1)
     assert stopped.value.value > 16
+
+
+def test_implausible_trips_are_found_with_few_looks_at_their_times(spark, tmp_path):
+    # Made-up trips: ten in the morning until the given time, so many miles.
+    trips = [("10:30:00", 5.0), ("09:59:59", 5.0), ("10:30:00", 201.0), ("10:00:00", 5.0), ("10:00:00", 201.0), ("10:03:00", 5.0),
+             ("10:02:59", 5.0), ("10:02:59", float("nan")), ("09:00:00", None), ("noon", 201.0), (None, 201.0)]
+    rows = [("trips.csv", "2015-03-04 10:00:00", end and f"2015-03-04 {end}", miles) for end, miles in trips]
+    rows += [("trips.csv", "2015-03-04 10:00:00", f"2015-03-05 {end}", 5.0) for end in ("10:00:00", "10:00:01")] + [("trips.csv", None, "2015-03-04 10:00:00", 201.0)]
+    columns = "source_file string, tpep_pickup_datetime string, tpep_dropoff_datetime string, trip_distance double"
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/taxi_trips.parquet")
+    found = trip_reports.implausible_trip_speeds(spark, str(tmp_path))
+    assert sorted((r.flag, r.duration_s) for r in found.collect()) == [
+        ("negative_duration", -1), ("too_far", 0), ("too_far", 179), ("too_far", 1800), ("too_fast", 179), ("too_long", 86401)]
+    kept = next(line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line)
+    assert kept.count("RLIKE(tpep_pickup_datetime") <= 4
