closing_time_pickups: look at an hour around each closing in one slot

Symptom: after the last change the query still writes 136 MB of shuffle for 60 MB of input, 51 MB of it for venues.
Evidence: trips and closings meet in half-hour slots of the week. The half hours before and after a closing are two slots at least, three if it closes at an odd minute, and each of them is copied to four buckets.
Fix: slots of an hour that begin at half past. A closing on the hour needs one, any other needs two. Pairs outside the half hours are dropped by the join, and the comparison of latitudes is now part of the distance, so that Spark can't put it last.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1024 -> 913 s, shuffle 3.51 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 22 -> 36 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 29690 -> 26143 s, shuffle 23.79 -> 11.89 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 658 -> 581 s, peak JVM execution memory of a task 1552 -> 1451 MB; with hot keys, at 1 GB of input CPU 842 -> 713 s, shuffle 3.12 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 18 -> 28 s, peak JVM execution memory of a task 298 -> 298 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightcab.functions.grid import DEFAULT_GRID, Grid
@@ -16,6 +16,7 @@ from nightcab.sources.tables import read_table
 
 #: Pickups are counted for so many minutes before and after a closing.
 CLOSING_MINUTES = 30
+SLOT_MINUTES = 2 * CLOSING_MINUTES
 
 
 def tip_rates_by_rating(trips: DataFrame, directory: DataFrame, radius_m: float = 50.0,
@@ -62,20 +63,34 @@ def night_open_venue_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return night_venue_cells(*(read_table(spark, base_dir, name) for name in ("taxi_trips", "venue_directory", "venue_hours")))
 
 
+def _slot(minute: Column) -> tuple[Column, Column]:
+    """The slot of the week that a minute of the week lies in, and the minute's place in it.
+
+    A slot is as long as the time looked at around a closing.  Closings on the hour
+    lie in the middle of one and need no other.
+    """
+    since = (minute + CLOSING_MINUTES) % opening_hours.WEEK
+    return F.floor(since / SLOT_MINUTES).cast("int"), since % SLOT_MINUTES
+
+
 def _closing_slots(closings: DataFrame) -> DataFrame:
-    """The half-hour slots of the week around each closing: venue_id, slot, before and after.
+    """The slots of the week around each closing: venue_id, slot, before and after.
 
     The last two have a bit for every minute of the slot that lies within
     CLOSING_MINUTES before or after a closing of the venue.
     """
-    slots = opening_hours.WEEK // CLOSING_MINUTES
-    slot, whole = F.expr(f"minute div {CLOSING_MINUTES}"), F.lit((1 << CLOSING_MINUTES) - 1)
-    earlier = F.expr(f"shiftleft(1L, minute % {CLOSING_MINUTES}) - 1")  # the minutes of the slot before the closing
-    later, none = whole - earlier, F.lit(0).cast("long")
+    slot, at = _slot(F.col("minute"))
+    placed = closings.select("venue_id", slot.alias("slot"), at.alias("at"))
+    first, last = f"greatest(at - {CLOSING_MINUTES}, 0)", f"least(at + {CLOSING_MINUTES}, {SLOT_MINUTES})"
+
+    def minutes(start: str, end: str) -> Column:
+        return F.expr(f"shiftleft(1L, {end}) - shiftleft(1L, {start})")
+
+    slots, none = opening_hours.WEEK // SLOT_MINUTES, F.lit(0).cast("long")
     parts = F.array(*(
-        F.struct(F.pmod(slot + shift, F.lit(slots)).cast("int").alias("slot"), before.alias("before"), after.alias("after"))
-        for shift, before, after in ((-1, later, none), (0, earlier, later), (1, none, earlier))))
-    found = closings.select("venue_id", F.inline(parts)).groupBy("venue_id", "slot").agg(F.bit_or("before").alias("before"), F.bit_or("after").alias("after"))
+        F.struct(F.pmod(F.col("slot") + shift, F.lit(slots)).alias("slot"), before.alias("before"), after.alias("after"))
+        for shift, before, after in ((-1, minutes(last, f"{SLOT_MINUTES}"), none), (0, minutes(first, "at"), minutes("at", last)), (1, none, minutes("0", first)))))
+    found = placed.select("venue_id", F.inline(parts)).groupBy("venue_id", "slot").agg(F.bit_or("before").alias("before"), F.bit_or("after").alias("after"))
     return found.where((F.col("before") != 0) | (F.col("after") != 0))
 
 
@@ -89,10 +104,10 @@ def pickups_around_closing(trips: DataFrame, directory: DataFrame, hours: DataFr
     closings = opening_hours.closings(opening_hours.openings(hours))
     placed = directory.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("id", "lat", "lon")
     sites = placed.join(_closing_slots(closings).withColumnRenamed("venue_id", "id"), "id")
-    minute = opening_hours.minute_of_week("ts")
+    slot, bit = _slot(opening_hours.minute_of_week("ts"))
     taken = trips.select(*PICKUP, parse_wallclock("tpep_pickup_datetime").alias("ts")).where(F.col("ts").isNotNull())
-    taken = taken.select(*PICKUP, F.floor(minute / CLOSING_MINUTES).cast("int").alias("slot"), (minute % CLOSING_MINUTES).alias("bit"))
-    pairs = radius_pairs(taken, sites, radius_m, *PICKUP, "lat", "lon", on=("slot",))
+    taken = taken.select(*PICKUP, slot.alias("slot"), bit.alias("bit"))
+    pairs = radius_pairs(taken, sites, radius_m, *PICKUP, "lat", "lon", on=("slot",)).where("shiftright(before | after, bit) & 1 = 1")
     counts = pairs.groupBy("id").agg(*(F.sum(F.expr(f"shiftright({side}, bit) & 1")).alias(f"pickups_{side}") for side in ("before", "after")))
     closing = closings.groupBy(F.col("venue_id").alias("id")).agg(F.count(F.lit(1)).alias("closings"))
     return placed.select("id").join(closing, "id").join(counts, "id", "left").na.fill(0, ["pickups_before", "pickups_after"])

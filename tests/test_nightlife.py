@@ -81,6 +81,19 @@ def test_a_pickup_between_two_closings_counts_once(spark):
     assert got == {"a": (2, 4, 3), "far": (1, 0, 0)}
 
 
+def test_a_closing_on_the_hour_needs_one_slot(spark):
+    closings = spark.createDataFrame([("a", 0), ("b", 120), ("c", 10050), ("d", 1445), ("e", 10079)], "venue_id string, minute int")
+    found = {}
+    for r in nightlife._closing_slots(closings).collect():
+        found.setdefault(r.venue_id, []).append(r)
+    assert {v: len(rows) for v, rows in found.items()} == {"a": 1, "b": 1, "c": 2, "d": 2, "e": 2}
+    for venue_id, minute in closings.collect():
+        for side, around in (("before", range(minute - 30, minute)), ("after", range(minute, minute + 30))):
+            # A slot begins half an hour before a full hour.
+            held = {(r.slot * 60 - 30 + i) % hours.WEEK for r in found[venue_id] for i in range(64) if r[side] >> i & 1}
+            assert held == {m % hours.WEEK for m in around}
+
+
 def test_hotspot_scores_equal_a_dense_cube(spark):
     rng = np.random.default_rng(5)
     first = dt.date(2015, 2, 27)
